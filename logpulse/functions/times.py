@@ -18,6 +18,7 @@ from logpulse.functions.columns import as_col
 WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
 
 MICROS_PER_SECOND = 1_000_000
+HOUR_MICROS = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 

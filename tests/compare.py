@@ -38,7 +38,7 @@ def _norm(v, json_cols, col):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.value // 1000 if hasattr(v, "hour") else v.isoformat()
+        return ts.value // 1000
     if isinstance(v, float):
         return float(v)
     if hasattr(v, "item"):
