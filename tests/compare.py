@@ -23,7 +23,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, json_cols, col):
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
         return None
     if isinstance(v, (bytes, bytearray, memoryview)):
         v = bytes(v)
