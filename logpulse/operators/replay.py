@@ -11,6 +11,12 @@ follows (Structured Streaming's watermark rules):
 * a window is emitted, once, when it ends at or before the watermark, so after
   the last batch exactly the windows ending by the final watermark are out.
 
+``late_rule="previous"`` models Spark's state store as it runs: late rows are
+filtered against the watermark of the *previous* micro-batch (the watermark
+used for eviction moves one batch ahead of the one used for late rows), so a
+row whose window ends between those two watermarks still counts, in a window
+emitted by that same batch.  The default ``"current"`` drops it.
+
 These functions compute the same rows, and the late drops, with joins and
 aggregates over the whole archive instead of one trigger per batch.  The
 per-batch watermark table is one row per batch; its prefix maximum is taken in
@@ -59,14 +65,22 @@ class Replay:
     ``final_watermark_us`` is the watermark after the last batch.
     """
 
-    def __init__(self, rows: DataFrame, batch_col: str, time_col: str, lateness_s: int = 10):
+    def __init__(self, rows: DataFrame, batch_col: str, time_col: str, lateness_s: int = 10, late_rule: str = "current"):
+        if late_rule not in ("current", "previous"):
+            raise ValueError("late_rule must be 'current' or 'previous'")
         self.rows = rows
         self.batch_col = batch_col
         self.time_col = time_col
         delay = lateness_s * MICROS_PER_SECOND
         per_batch = rows.groupBy(batch_col).agg(F.max(epoch_micros(time_col)).alias("_max_us"))
         with_before = prefix_max_before(per_batch, batch_col, "_max_us", "_before_us")
-        table = with_before.select(batch_col, (F.col("_before_us") - F.lit(delay)).alias("watermark_us"), "_max_us")
+        if late_rule == "previous":
+            # The watermark of the previous batch: the running maximum is monotone, so it is the
+            # greatest "before" value among earlier batches.
+            with_before = prefix_max_before(with_before, batch_col, "_before_us", "_late_us")
+        else:
+            with_before = with_before.withColumn("_late_us", F.col("_before_us"))
+        table = with_before.select(batch_col, (F.col("_late_us") - F.lit(delay)).alias("watermark_us"), "_max_us")
         table = materialize(table)
         final = table.agg(F.max("_max_us")).first()[0]
         self.final_watermark_us = None if final is None else final - delay

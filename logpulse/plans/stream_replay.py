@@ -25,9 +25,9 @@ from logpulse.sources.tables import read_records
 LATENESS_S = 10
 
 
-def archive_replay(spark: SparkSession, folder: str, lateness_s: int = LATENESS_S) -> Replay:
+def archive_replay(spark: SparkSession, folder: str, lateness_s: int = LATENESS_S, late_rule: str = "current") -> Replay:
     """The archive replayed one micro-batch per ingest batch, in ascending order."""
-    return Replay(trusted_items(timed_items(spark, folder)), "batch_id", "t", lateness_s)
+    return Replay(trusted_items(timed_items(spark, folder)), "batch_id", "t", lateness_s, late_rule)
 
 
 def replay_metrics(replay: Replay, window_s: int = 60, slide_s: int = 10) -> DataFrame:
@@ -35,9 +35,11 @@ def replay_metrics(replay: Replay, window_s: int = 60, slide_s: int = 10) -> Dat
     return counted.withColumn("rate", per_second_rate("count", window_s))
 
 
-def stream_log_metrics(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10) -> DataFrame:
+def stream_log_metrics(
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, late_rule: str = "current"
+) -> DataFrame:
     """Closed-window metrics the append-mode event-time stream emits over the archive."""
-    return replay_metrics(archive_replay(spark, folder), window_s, slide_s)
+    return replay_metrics(archive_replay(spark, folder, late_rule=late_rule), window_s, slide_s)
 
 
 def stream_error_alerts(
@@ -77,10 +79,15 @@ def sink_records(metrics: DataFrame, threshold: float) -> DataFrame:
 
 
 def stream_monitor_archive(
-    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0
+    spark: SparkSession,
+    folder: str,
+    window_s: int = 60,
+    slide_s: int = 10,
+    threshold: float = 1.0,
+    late_rule: str = "current",
 ) -> DataFrame:
     """Records both sinks of the monitoring stream receive when the archive is replayed."""
-    return sink_records(stream_log_metrics(spark, folder, window_s, slide_s), threshold)
+    return sink_records(stream_log_metrics(spark, folder, window_s, slide_s, late_rule), threshold)
 
 
 def topic_items(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -109,9 +116,11 @@ def monitor_input_topic(
     return sink_records(replay_metrics(replay, window_s, slide_s), threshold)
 
 
-def stream_host_status_upsert(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10) -> DataFrame:
+def stream_host_status_upsert(
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, late_rule: str = "current"
+) -> DataFrame:
     """Current status per host and level: its latest closed window's metrics from the event-time stream."""
-    metrics = stream_log_metrics(spark, folder, window_s, slide_s)
+    metrics = stream_log_metrics(spark, folder, window_s, slide_s, late_rule)
     latest = F.max_by(F.struct("window_start", "window_end", "count", "rate"), "window_start")
     out = metrics.groupBy("host", "level").agg(latest.alias("_l"))
     return out.select("host", "level", "_l.window_start", "_l.window_end", "_l.count", "_l.rate")
