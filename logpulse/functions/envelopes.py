@@ -9,7 +9,7 @@ ignores unknown fields and turns a number such as ``7`` into the text ``"7"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +34,15 @@ def envelope_check(value) -> Column:
     ``reason`` is null for a good envelope: UTF-8 text of one JSON object whose
     ``items`` is an array of objects, none null.  Otherwise it is the first of
     :data:`BAD_REASONS` that applies, and ``items`` is null.  An empty array is good.
+    For a column of a DataFrame prefer :func:`with_envelope`, which parses once.
     """
     raw = as_col(value)
+    return envelope_from_parsed(raw, F.try_parse_json(raw.cast("string")))
+
+
+def envelope_from_parsed(raw: Column, parsed: Column) -> Column:
+    """The envelope check given the raw value and its parsed VARIANT (see :func:`envelope_check`)."""
     text = raw.cast("string")
-    parsed = F.try_parse_json(text)
     items_v = F.variant_get(parsed, "$.items", "variant")
     items_kind = F.schema_of_variant(items_v)
     elements = F.try_variant_get(parsed, "$.items", "array<variant>")
@@ -55,6 +60,16 @@ def envelope_check(value) -> Column:
     return F.struct(reason.alias("reason"), items.alias("items"))
 
 
+def with_envelope(df: DataFrame, value: str = "value", out: str = "_env") -> DataFrame:
+    """Add ``out``, the envelope check of ``value``, parsing the JSON once per record.
+
+    The parse is its own projected column: the optimizer does not copy an
+    expensive expression into each of the checks that read it.
+    """
+    parsed = df.withColumn("_parsed", F.try_parse_json(F.col(value).cast("string")))
+    return parsed.withColumn(out, envelope_from_parsed(F.col(value), F.col("_parsed"))).drop("_parsed")
+
+
 def envelope_json(items) -> Column:
     """ARRAY<item> -> JSON text of the envelope, nulls written as JSON null."""
     return F.to_json(F.struct(as_col(items).alias("items")), {"ignoreNullFields": "false"})

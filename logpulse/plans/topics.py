@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.codecs import bytes_to_double, parse_decimal_setting, parse_integer_setting, utf8
-from logpulse.functions.envelopes import envelope_check, envelope_json
+from logpulse.functions.envelopes import envelope_json, with_envelope
 from logpulse.functions.times import floor_time, parse_wire_time, utc_date
 from logpulse.operators.sizing import broadcast_if_small
 from logpulse.sources.tables import RECORD_COLUMNS, read_log_items, read_monitors, read_records, read_table
@@ -21,13 +21,18 @@ from logpulse.sources.tables import RECORD_COLUMNS, read_log_items, read_monitor
 
 def checked_records(records: DataFrame) -> DataFrame:
     """Records plus ``_env``: the envelope check (``reason`` null when good, ``items`` when good)."""
-    return records.withColumn("_env", envelope_check("value"))
+    return with_envelope(records, "value", "_env")
 
 
 def flatten_items(checked: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
-    """One row per item of each good envelope, with ``position`` and the parsed event time ``ts``."""
-    good = checked.where(F.col("_env.reason").isNull())
-    exploded = good.select(*keep, F.posexplode("_env.items").alias("position", "item"))
+    """One row per item of each good envelope, with ``position`` and the parsed event time ``ts``.
+
+    Bad envelopes carry null items.  The outer explode and a filter on its
+    output keep the optimizer from inferring a filter on the items below the
+    JSON parse, which would parse each record again.
+    """
+    exploded = checked.select(*keep, F.posexplode_outer("_env.items").alias("position", "item"))
+    exploded = exploded.where(F.col("position").isNotNull())
     return exploded.select(
         *keep,
         F.col("position").cast("int").alias("position"),
@@ -37,8 +42,13 @@ def flatten_items(checked: DataFrame, keep=("topic", "partition", "offset")) ->
 
 
 def bad_records(checked: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
-    """Records whose envelope cannot be used, with the first failing reason."""
-    return checked.where(F.col("_env.reason").isNotNull()).select(*keep, F.col("_env.reason").alias("reason"))
+    """Records whose envelope cannot be used, with the first failing reason.
+
+    The reason is exploded from a zero- or one-element array instead of
+    filtered, so the JSON parse is not repeated in a pushed-down filter.
+    """
+    reason = F.array_compact(F.array(F.col("_env.reason")))
+    return checked.select(*keep, F.explode(reason).alias("reason"))
 
 
 def ingest_log_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +207,9 @@ def decoded_metrics(records: DataFrame) -> DataFrame:
     """Metric records with ``host, level, count, rate, status`` read from their JSON key and value."""
     key_text = F.col("key").cast("string")
     value_text = F.col("value").cast("string")
-    k = F.try_parse_json(key_text)
-    v = F.try_parse_json(value_text)
+    records = records.withColumn("_k", F.try_parse_json(key_text)).withColumn("_vj", F.try_parse_json(value_text))
+    k = F.col("_k")
+    v = F.col("_vj")
     key_ok = (
         F.is_valid_utf8(key_text)
         & key_text.rlike(r"^\s*\{")

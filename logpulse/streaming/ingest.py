@@ -17,9 +17,12 @@ from logpulse.plans.topics import bad_records, checked_records, flatten_items
 from logpulse.sources.tables import RECORD_ID
 
 
-def deduplicated_records(records: DataFrame, duplicate_window_s: int = 3600) -> DataFrame:
-    """Stream of distinct records; copies arriving within ``duplicate_window_s`` of each other collapse."""
-    return records.withWatermark("timestamp", f"{int(duplicate_window_s)} seconds").dropDuplicatesWithinWatermark(
+def deduplicated_records(records: DataFrame, duplicate_window_s: int = 3600, time_col: str = "timestamp") -> DataFrame:
+    """Stream of distinct records; copies within ``duplicate_window_s`` of each other on ``time_col`` collapse.
+
+    State per record id is dropped once the watermark on ``time_col`` passes, so it stays bounded.
+    """
+    return records.withWatermark(time_col, f"{int(duplicate_window_s)} seconds").dropDuplicatesWithinWatermark(
         list(RECORD_ID)
     )
 

@@ -34,9 +34,16 @@ def event_time_items(items: DataFrame, time_text: str = "timesatmp", arrival: st
     return timed.where(F.col("t").isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * 1_000_000)))
 
 
+RECORD_ITEM_ID = ("topic", "partition", "offset", "position")
+
+
 def record_items(records: DataFrame) -> DataFrame:
-    """Input records -> items of good envelopes with ``t`` (event time) and ``received`` (arrival)."""
-    items = flatten_items(checked_records(records), keep=("timestamp",))
+    """Input records -> items of good envelopes with ``t`` (event time), ``received`` (arrival) and their id.
+
+    ``topic, partition, offset, position`` identify an item, so copies of a
+    record delivered twice can be dropped (see ``dedupe_keys``).
+    """
+    items = flatten_items(checked_records(records), keep=("topic", "partition", "offset", "timestamp"))
     items = items.withColumnRenamed("timestamp", "received").withColumnRenamed("ts", "t")
     ahead = epoch_micros("t") - epoch_micros("received")
     return items.where(F.col("t").isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * 1_000_000)))
@@ -44,17 +51,37 @@ def record_items(records: DataFrame) -> DataFrame:
 
 def processing_time_items(items: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
     """Items stamped with the micro-batch time; a heartbeat stream of weight 0 keeps windows closing when idle."""
-    stamped = items.select(F.current_timestamp().alias("t"), "host", "level", F.lit(1).alias("_w"))
+    ids = [c for c in RECORD_ITEM_ID if c in items.columns]
+    stamped = items.select(*ids, F.current_timestamp().alias("t"), "host", "level", F.lit(1).alias("_w"))
     if heartbeat is None:
         return stamped
+    # Heartbeats carry the rate source's running counter as their id, so none looks like a copy of another.
+    beat_ids = [F.lit(None).cast(items.schema[c].dataType).alias(c) for c in ids[:-1]]
+    if ids:
+        beat_ids.append(F.col("value").cast(items.schema[ids[-1]].dataType).alias(ids[-1]))
     beats = heartbeat.select(
-        F.current_timestamp().alias("t"), F.lit(None).cast("string").alias("host"),
+        *beat_ids, F.current_timestamp().alias("t"), F.lit(None).cast("string").alias("host"),
         F.lit(None).cast("string").alias("level"), F.lit(0).alias("_w"),
     )
     return stamped.unionByName(beats)
 
 
-def windowed_stream_metrics(items: DataFrame, window_s: int, slide_s: int, lateness_s: int) -> DataFrame:
+def watermarked(items: DataFrame, lateness_s: int, dedupe_keys=None) -> DataFrame:
+    """The one event-time watermark of a monitoring query; optionally drop copies of an item within it.
+
+    Copies (same ``dedupe_keys``, for example topic, partition, offset and
+    position of a record delivered twice) are dropped while the watermark has
+    not passed them, which keeps the dedupe state bounded.
+    """
+    marked = items.withWatermark("t", f"{int(lateness_s)} seconds")
+    if dedupe_keys:
+        marked = marked.dropDuplicatesWithinWatermark(list(dedupe_keys))
+    return marked
+
+
+def windowed_stream_metrics(
+    items: DataFrame, window_s: int, slide_s: int, lateness_s: int, dedupe_keys=None
+) -> DataFrame:
     """Append-mode windowed metrics: one row per closed window, host and level.
 
     The error count sits in the same aggregate (``count_if``), so no level filter
@@ -62,10 +89,9 @@ def windowed_stream_metrics(items: DataFrame, window_s: int, slide_s: int, laten
     """
     check_window(window_s, slide_s)
     weight = F.col("_w") if "_w" in items.columns else F.lit(1)
-    marked = items.withColumn("_w", weight)
+    marked = watermarked(items.withColumn("_w", weight), lateness_s, dedupe_keys)
     agg = (
-        marked.withWatermark("t", f"{int(lateness_s)} seconds")
-        .groupBy(F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "host", "level")
+        marked.groupBy(F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "host", "level")
         .agg(F.sum("_w").alias("count"))
     )
     out = agg.where(F.col("count") > 0).select(
@@ -74,11 +100,13 @@ def windowed_stream_metrics(items: DataFrame, window_s: int, slide_s: int, laten
     return out.withColumn("rate", per_second_rate("count", window_s))
 
 
-def windowed_stream_alerts(items: DataFrame, window_s: int, slide_s: int, lateness_s: int, threshold: float) -> DataFrame:
+def windowed_stream_alerts(
+    items: DataFrame, window_s: int, slide_s: int, lateness_s: int, threshold: float, dedupe_keys=None
+) -> DataFrame:
     """Append-mode error-rate alerts per closed window and host (``count_if`` keeps the watermark moving)."""
     check_window(window_s, slide_s)
     agg = (
-        items.withWatermark("t", f"{int(lateness_s)} seconds")
+        watermarked(items, lateness_s, dedupe_keys)
         .groupBy(F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "host")
         .agg(F.count_if(is_error()).alias("n"))
     )
@@ -122,11 +150,13 @@ def start_monitor(
     heartbeat: DataFrame | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    dedupe_keys=None,
 ) -> StreamingQuery:
     """Start the monitoring job: one windowed stream, metrics then alerts per micro-batch, one checkpoint.
 
     ``items`` holds ``host, level`` and, for event time, ``t``.  ``lateness_s``
-    defaults to the slide.  ``trigger`` is passed to ``DataStreamWriter.trigger``
+    defaults to the slide.  ``dedupe_keys`` names item-id columns whose copies
+    count once (for example :data:`RECORD_ITEM_ID`).  ``trigger`` is passed to ``DataStreamWriter.trigger``
     (for example ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
     """
     check_window(window_s, slide_s)
@@ -135,7 +165,7 @@ def start_monitor(
         items = processing_time_items(items, heartbeat)
     elif clock != EVENT_TIME:
         raise ValueError(f"clock must be {EVENT_TIME!r} or {PROCESSING_TIME!r}")
-    metrics = windowed_stream_metrics(items, window_s, slide_s, lateness)
+    metrics = windowed_stream_metrics(items, window_s, slide_s, lateness, dedupe_keys)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logpulse.plans.fleet import runnable_monitors
 from logpulse.streaming.ingest import start_ingest
-from logpulse.streaming.monitor import PROCESSING_TIME, FileSinks, record_items, start_monitor
+from logpulse.streaming.monitor import PROCESSING_TIME, RECORD_ITEM_ID, FileSinks, record_items, start_monitor
 from logpulse.streaming.sources import replay_capture
 
 SINK_COLUMNS = "sink string, window_start timestamp, window_end timestamp, key binary, value binary"
@@ -84,7 +84,7 @@ def stream_fleet_monitor(spark: SparkSession, folder: str) -> DataFrame:
         queries.append(
             start_monitor(
                 record_items(records), FileSinks(path), f"{path}/_checkpoint", int(m["window_s"]), int(m["slide_s"]),
-                float(m["threshold"]), trigger={"availableNow": True}, query_name=None,
+                float(m["threshold"]), trigger={"availableNow": True}, dedupe_keys=RECORD_ITEM_ID,
             )
         )
     for q in queries:
@@ -114,6 +114,7 @@ def processing_time_stream_monitor(
     query = start_monitor(
         items, FileSinks(run), f"{run}/_checkpoint", window_s, slide_s, threshold,
         lateness_s=0, clock=PROCESSING_TIME, heartbeat=heartbeat, trigger={"processingTime": f"{slide_s} seconds"},
+        dedupe_keys=RECORD_ITEM_ID,
     )
     try:
         deadline = time.time() + 600
