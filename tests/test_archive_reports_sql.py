@@ -1,5 +1,7 @@
 """Archive report jobs against their DuckDB reference SQL on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from logpulse.plans import archive_reports, reference_sql
@@ -19,8 +21,10 @@ JOBS = [
 ]
 
 
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(archive_reports, name)(spark, sf001)
-    n = assert_same(df, sf001, reference_sql(name))
+def test_matches_reference_sql(spark, data_root, copy, name):
+    folder = os.path.join(data_root, copy)
+    df = getattr(archive_reports, name)(spark, folder)
+    n = assert_same(df, folder, reference_sql(name))
     assert n > 0

@@ -1,5 +1,7 @@
 """Topic capture and monitor settings jobs against their DuckDB reference SQL on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from logpulse.plans import fleet, reference_sql, topics
@@ -14,8 +16,10 @@ JOBS = [
 ]
 
 
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_matches_reference_sql(spark, sf001, module, name):
-    df = getattr(module, name)(spark, sf001)
-    n = assert_same(df, sf001, reference_sql(name))
+def test_matches_reference_sql(spark, data_root, copy, module, name):
+    folder = os.path.join(data_root, copy)
+    df = getattr(module, name)(spark, folder)
+    n = assert_same(df, folder, reference_sql(name))
     assert n > 0
