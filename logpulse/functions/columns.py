@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The five proper log levels, in the order the original level vocabulary lists them.
+# The five proper log levels, from finest to most severe.
 LOG_LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")
 ERROR_LEVEL = "ERROR"
 
@@ -22,8 +22,8 @@ def is_error(level="level") -> Column:
 def per_second_rate(count, window_seconds) -> Column:
     """Events per second over a window: ``count * 1000.0 / window_ms`` as a DOUBLE.
 
-    The multiplication comes first, as in the original job; ``count * (1000.0 / ms)``
-    rounds differently for some counts.
+    The multiplication comes first; ``count * (1000.0 / ms)`` rounds differently
+    for some counts, and published rates must read back as exactly this double.
     """
     if isinstance(window_seconds, int):
         window_ms = F.lit(int(window_seconds) * 1000)

@@ -2,8 +2,9 @@
 
 Event-time jobs count every item with a usable event time, late or early, in
 every window it lies in (no watermark).  Processing-time jobs use the arrival
-time ``received`` instead, as the original live job did.  Per-batch jobs count
-each ingest micro-batch alone, as the original library call does.
+time ``received`` instead, which is how a live job without event time windows
+items.  Per-batch jobs count each ingest micro-batch alone, with the batch
+length as the rate divisor.
 """
 
 from __future__ import annotations

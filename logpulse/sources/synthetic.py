@@ -1,4 +1,4 @@
-"""Seeded synthetic input records, like the original load producer.
+"""Seeded synthetic input records for loading a monitor.
 
 Each envelope gets 1 to 9 items (uniform) with hosts drawn uniformly from the
 host registry, levels drawn uniformly from the five proper levels (or one fixed

@@ -101,7 +101,7 @@ def stream_fleet_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def processing_time_stream_monitor(
     spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0, topic: str = "applogs.main"
 ) -> DataFrame:
-    """The original live mode over one input topic: windows by arrival at the job, results every slide.
+    """The live processing-time mode over one input topic: windows by arrival at the job, results every slide.
 
     A ``rate`` source of weight 0 keeps the processing-time watermark moving
     after the input stops, so the last windows drain; the run stops once every

@@ -1,4 +1,4 @@
-"""The original library's two tests, exact rows, plus window boundaries and nulls, on rows built here."""
+"""Per-batch metrics and alerts with exact rows, plus window boundaries and nulls, on rows built here."""
 
 import datetime as dt
 
