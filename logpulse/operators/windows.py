@@ -47,9 +47,9 @@ def expand_panes(panes: DataFrame, pane_col: str, window_s: int, slide_s: int) -
     """Replace ``pane_col`` (epoch micros) with ``window_start`` for each of the W/S windows holding it."""
     n = window_s // slide_s
     step = slide_s * MICROS_PER_SECOND
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    offsets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
     return panes.select("*", offsets.alias("_k")).withColumn(
-        "window_start_us", F.col(pane_col) - F.col("_k") * F.lit(step)
+        "window_start_us", F.col(pane_col) - F.col("_k") * F.lit(step).cast("bigint")
     ).drop("_k")
 
 
@@ -77,18 +77,24 @@ def window_sums(
     if plan == "auto":
         plan = "panes" if window_s // slide_s > PANE_THRESHOLD else "direct"
     keys = list(keys)
-    timed = rows.where(F.col(time_col).isNotNull())
+    # Rows without a time are not filtered out before aggregating: the optimizer would copy the
+    # (costly) time parse into a pushed-down filter.  They land in a null pane with a zero row
+    # count instead, and groups without counted rows are dropped after the aggregate, where no
+    # filter can be pushed below it.
+    present = F.col(time_col).isNotNull().cast("int")
+    sums = {**weights, "_rows": present}
     if plan == "direct":
         win = F.window(time_col, f"{window_s} seconds", f"{slide_s} seconds")
-        out = timed.groupBy(win.alias("w"), *keys).agg(*[F.sum(w).alias(n) for n, w in weights.items()])
-        return out.select(
+        out = rows.groupBy(win.alias("w"), *keys).agg(*[F.sum(w).alias(n) for n, w in sums.items()])
+        return out.where(F.col("_rows") > 0).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, *weights.keys()
         )
     if plan != "panes":
         raise ValueError(f"unknown plan {plan!r}")
-    panes = timed.groupBy(pane_start(time_col, slide_s).alias("pane_us"), *keys).agg(
-        *[F.sum(w).alias(n) for n, w in weights.items()]
+    panes = rows.groupBy(pane_start(time_col, slide_s).alias("pane_us"), *keys).agg(
+        *[F.sum(w).alias(n) for n, w in sums.items()]
     )
     windows = expand_panes(panes, "pane_us", window_s, slide_s)
-    out = windows.groupBy("window_start_us", *keys).agg(*[F.sum(n).alias(n) for n in weights])
+    out = windows.groupBy("window_start_us", *keys).agg(*[F.sum(n).alias(n) for n in sums])
+    out = out.where(F.col("_rows") > 0)
     return with_window_bounds(out, window_s).select("window_start", "window_end", *keys, *weights.keys())

@@ -14,9 +14,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "logpulse") -> SparkSession:
-    """A local session with the recommended settings (tests, benchmarks, examples)."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "logpulse", memory: str = "16g") -> SparkSession:
+    """A local session with the recommended settings (tests, benchmarks, examples).
+
+    In local mode the driver JVM also runs the tasks, so its heap is the executor memory.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -93,3 +93,11 @@ def test_plans_agree_on_archive(spark, sf001):
     panes = windowed_log_metrics(items, "t", plan="panes")
     assert direct.exceptAll(panes).count() == 0 and panes.exceptAll(direct).count() == 0
     assert direct.agg(F.sum("count")).first()[0] == 6 * items.where(F.col("t").isNotNull()).count()
+
+
+def test_long_slides_do_not_overflow(spark):
+    df = frame(spark, [(0, T0 + dt.timedelta(seconds=5), "h", "ERROR")])
+    rows = windowed_log_metrics(df, "ts", 3600, 600, plan="panes").collect()
+    assert len(rows) == 6
+    direct = windowed_log_metrics(df, "ts", 3600, 600, plan="direct")
+    assert {tuple(r) for r in rows} == {tuple(r) for r in direct.collect()}
