@@ -153,3 +153,14 @@ def host_alert_state(spark: SparkSession, folder: str, window_s: int = 60, slide
         F.max("error_rate").alias("peak_error_rate"),
         F.max_by("error_rate", "window_end").alias("last_error_rate"),
     )
+
+
+def upsert_alert_state(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge recomputed alert-state rows into a state table keyed by host.
+
+    A host's row is replaced only by a row whose last alerting window is at
+    least as late, so rerunning over the same rows leaves the table unchanged.
+    """
+    from logpulse.plans.topics import merge_latest
+
+    return merge_latest(current, updates, ["host"], ["last_window_end", "alert_windows"])

@@ -150,6 +150,14 @@ def usable_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_alerts(spark, folder).where(F.col("status") == "ok")
 
 
+def write_decoded_alerts(decoded: DataFrame, table_path: str, rejects_path: str) -> None:
+    """Write ok alerts to the alerts table and the other records to a rejects table (each replaced whole)."""
+    decoded = decoded.persist()
+    decoded.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(table_path)
+    decoded.where(F.col("status") != "ok").write.mode("overwrite").parquet(rejects_path)
+    decoded.unpersist()
+
+
 def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Published alerts per alerts topic, host and UTC day, with the peak rate."""
     alerts = usable_alerts(spark, folder)

@@ -181,3 +181,48 @@ def start_monitor(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+    return total
+
+
+def quarantined_rows(records: DataFrame) -> DataFrame:
+    """Input records or items the monitor cannot use, with a reason.
+
+    Bad envelopes keep their envelope reason; items of good envelopes without a
+    usable event time get ``no_event_time``, and those more than 300 s ahead of
+    their arrival get ``untrusted_clock``.
+    """
+    checked = checked_records(records)
+    bad = checked.select(
+        "topic", "partition", "offset", F.lit(None).cast("int").alias("position"),
+        F.explode(F.array_compact(F.array(F.col("_env.reason")))).alias("reason"),
+    )
+    items = flatten_items(checked, keep=("topic", "partition", "offset", "timestamp"))
+    ahead = epoch_micros("ts") - epoch_micros("timestamp")
+    reason = F.when(F.col("ts").isNull(), F.lit("no_event_time")).when(
+        ahead > F.lit(UNTRUSTED_AHEAD_S * 1_000_000), F.lit("untrusted_clock")
+    )
+    timeless = items.select("topic", "partition", "offset", "position", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+    return bad.unionByName(timeless)
+
+
+def start_quarantine(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the monitor's rejects (bad envelopes, items without usable time) to ``path/batch_id=N``."""
+    base = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        quarantined_rows(batch).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -45,6 +45,7 @@ ARCHIVE_ROWS = [
     (3, 210, wire(161), "host4", "ERROR"),
     (3, 210, wire(162.123), "host4", None),
     (4, 330, wire(300), "host5", "INFO"),
+    (4, 330, wire(10), "host6", "INFO"),
 ]
 
 
