@@ -82,9 +82,9 @@ class Replay:
             with_before = with_before.withColumn("_late_us", F.col("_before_us"))
         table = with_before.select(batch_col, (F.col("_late_us") - F.lit(delay)).alias("watermark_us"), "_max_us")
         table = materialize(table)
-        final = table.agg(F.max("_max_us")).first()[0]
-        self.final_watermark_us = None if final is None else final - delay
-        self.watermarks = broadcast_if_small(table.select(batch_col, "watermark_us"))
+        summary = table.agg(F.max("_max_us").alias("final"), F.count(F.lit(1)).alias("batches")).first()
+        self.final_watermark_us = None if summary["final"] is None else summary["final"] - delay
+        self.watermarks = broadcast_if_small(table.select(batch_col, "watermark_us"), rows=summary["batches"])
 
     def pane_sums(self, keys: Sequence[str], slide_s: int, weights: Mapping[str, Column]) -> DataFrame:
         """Weights summed per batch, slide-long pane and key, with the batch's watermark."""

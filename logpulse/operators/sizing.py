@@ -25,8 +25,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows; otherwise leave it to a shuffle join."""
-    if df.count() <= max_rows:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows; otherwise leave it to a shuffle join.
+
+    ``rows`` is the row count when the caller already measured it.
+    """
+    if (df.count() if rows is None else rows) <= max_rows:
         return F.broadcast(df)
     return df
