@@ -119,3 +119,59 @@ def test_fleet_matches_single_monitor_jobs(spark, sf001):
             a = windowed_error_alerts(mine, "ts", w, s, m["threshold"], plan="direct")
             b = fleet_alerts.where(F.col("monitor") == m["monitor"]).drop("monitor")
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, m["monitor"]
+
+
+def _slides(folder):
+    slides = {}
+    for m in sorted(brute.table(folder, "monitors"), key=lambda m: m["monitor"]):
+        topic = m["alert_kafka_topic"]
+        if topic is None or topic in slides:
+            continue
+        raw = m["slide_duration_sec"]
+        slides[topic] = 10 if raw is None else (int(raw) if raw.isdigit() else 10)
+    return slides
+
+
+def test_alert_episodes_brute(spark, sf001):
+    slides = _slides(sf001)
+    per = defaultdict(list)
+    for rec in brute.distinct_records(sf001, "alert_records"):
+        v = rec["value"]
+        if v is None or len(v) != 8:
+            continue
+        host = None if rec["key"] is None else rec["key"].decode()
+        per[(rec["topic"], host)].append((rec["timestamp"], rec["partition"], rec["offset"], struct.unpack(">d", v)[0]))
+    want = set()
+    for (topic, host), recs in per.items():
+        recs.sort(key=lambda r: (r[0], r[1], r[2]))
+        gap = 1.5 * slides.get(topic, 10)
+        start = prev = recs[0][0]
+        count, peak = 0, None
+        for ts, _, _, rate in recs:
+            if (ts - prev).total_seconds() > gap:
+                want.add((topic, host, start, prev, count, peak))
+                start, count, peak = ts, 0, None
+            count += 1
+            peak = rate if peak is None else max(peak, rate)
+            prev = ts
+        want.add((topic, host, start, prev, count, peak))
+    got = {tuple(r) for r in topics.alert_episodes(spark, sf001).collect()}
+    assert got == want
+
+
+def test_rate_matches_brute(spark, sf001):
+    windows = {}
+    for m in sorted(brute.table(sf001, "monitors"), key=lambda m: m["monitor"]):
+        topic = m["out_kafka_topic"]
+        if topic is None or topic in windows:
+            continue
+        raw = m["window_duration_sec"]
+        windows[topic] = 60 if raw is None else (int(raw) if raw.isdigit() else None)
+    want = {}
+    for r in brute.distinct_records(sf001, "metric_records"):
+        _, _, count, rate, status = brute.decode_metric(r)
+        w = windows.get(r["topic"])
+        ok = status == "ok" and w is not None and w > 0
+        want[(r["topic"], r["partition"], r["offset"])] = (rate == count * 1000.0 / (w * 1000)) if ok else None
+    got = {(r["topic"], r["partition"], r["offset"]): r["rate_matches"] for r in topics.decode_metric_records(spark, sf001).collect()}
+    assert got == want
