@@ -226,3 +226,31 @@ def start_quarantine(records: DataFrame, path: str, checkpoint: str, trigger: di
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def start_topic_monitor(
+    records: DataFrame,
+    sinks,
+    rejects_path: str,
+    checkpoint_dir: str,
+    window_s: int = 60,
+    slide_s: int = 10,
+    threshold: float = 1.0,
+    lateness_s: int = 10,
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The monitoring job on input records: quarantine what cannot be used, monitor the rest.
+
+    Refuses a window that is not a multiple of the slide before starting
+    anything.  Returns the monitor query (metrics then alerts per micro-batch,
+    copies of a record counted once) and the quarantine query, each with its own
+    checkpoint under ``checkpoint_dir``.
+    """
+    check_window(window_s, slide_s)
+    base = checkpoint_dir.rstrip("/")
+    monitor = start_monitor(
+        record_items(records), sinks, f"{base}/monitor", window_s, slide_s, threshold, lateness_s,
+        trigger=trigger, dedupe_keys=RECORD_ITEM_ID,
+    )
+    quarantine = start_quarantine(records, rejects_path, f"{base}/quarantine", trigger)
+    return monitor, quarantine

@@ -29,3 +29,31 @@ def test_fleet_monitor_streams(spark, sf001):
         value = json.loads(bytes(r["value"]))
         assert value["count"] <= counts[(r["window_start"], key["host"], key["level"])]
         assert value["rate"] == value["count"] * 1000.0 / 60000
+
+
+def test_topic_monitor_quarantines_and_publishes(spark, sf001, scratch):
+    import os
+
+    from logpulse.streaming.monitor import FileSinks, start_topic_monitor
+    from logpulse.streaming.sources import replay_capture
+
+    records = replay_capture(spark, sf001, glob="log_records.parquet").where(F.col("topic") == "applogs.main")
+    run = os.path.join(scratch, "run")
+    monitor, quarantine = start_topic_monitor(
+        records, FileSinks(run), os.path.join(run, "rejects"), os.path.join(run, "ckpt"), trigger={"availableNow": True}
+    )
+    monitor.awaitTermination()
+    quarantine.awaitTermination()
+    assert spark.read.parquet(os.path.join(run, "metrics")).count() > 0
+    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(run, "rejects")).select("reason").distinct().collect()}
+    assert "no_event_time" in reasons
+
+
+def test_topic_monitor_refuses_window_not_multiple_of_slide(spark, sf001, scratch):
+    import pytest as _pytest
+
+    from logpulse.streaming.monitor import FileSinks, start_topic_monitor
+    from logpulse.streaming.sources import replay_capture
+
+    with _pytest.raises(ValueError):
+        start_topic_monitor(replay_capture(spark, sf001, glob="log_records.parquet"), FileSinks(scratch), scratch, scratch, 25, 10)
