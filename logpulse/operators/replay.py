@@ -59,20 +59,32 @@ def prefix_max_before(table: DataFrame, order_col: str, value_col: str, out_col:
 class Replay:
     """Watermarks of an archive replayed one micro-batch per ``batch_col`` value.
 
-    ``rows`` must already hold only the rows the stream keeps (event time
-    present, untrusted clocks removed).  ``watermarks`` has one row per batch
+    ``keep`` says which rows the stream keeps (event time present, untrusted
+    clocks removed); the others are carried with zero weight and their groups
+    dropped after aggregating, rather than filtered first, so the event-time
+    parse is not copied into a pushed-down filter.  ``watermarks`` has one row per batch
     with ``watermark_us`` (epoch micros, null before the first batch);
     ``final_watermark_us`` is the watermark after the last batch.
     """
 
-    def __init__(self, rows: DataFrame, batch_col: str, time_col: str, lateness_s: int = 10, late_rule: str = "current"):
+    def __init__(
+        self,
+        rows: DataFrame,
+        batch_col: str,
+        time_col: str,
+        lateness_s: int = 10,
+        late_rule: str = "current",
+        keep: Column | None = None,
+    ):
         if late_rule not in ("current", "previous"):
             raise ValueError("late_rule must be 'current' or 'previous'")
-        self.rows = rows
+        keep = F.col(time_col).isNotNull() if keep is None else (keep & F.col(time_col).isNotNull())
+        self.rows = rows.withColumn("_keep", F.coalesce(keep, F.lit(False)))
         self.batch_col = batch_col
         self.time_col = time_col
         delay = lateness_s * MICROS_PER_SECOND
-        per_batch = rows.groupBy(batch_col).agg(F.max(epoch_micros(time_col)).alias("_max_us"))
+        kept_us = F.when(F.col("_keep"), epoch_micros(time_col))
+        per_batch = self.rows.groupBy(batch_col).agg(F.max(kept_us).alias("_max_us")).where(F.col("_max_us").isNotNull())
         with_before = prefix_max_before(per_batch, batch_col, "_max_us", "_before_us")
         if late_rule == "previous":
             # The watermark of the previous batch: the running maximum is monotone, so it is the
@@ -88,10 +100,12 @@ class Replay:
 
     def pane_sums(self, keys: Sequence[str], slide_s: int, weights: Mapping[str, Column]) -> DataFrame:
         """Weights summed per batch, slide-long pane and key, with the batch's watermark."""
+        kept = F.col("_keep")
         panes = self.rows.groupBy(self.batch_col, pane_start(self.time_col, slide_s).alias("pane_us"), *keys).agg(
-            *[F.sum(w).alias(n) for n, w in weights.items()]
+            *[F.sum(F.when(kept, w).otherwise(0)).alias(n) for n, w in weights.items()],
+            F.count_if(kept).alias("_rows"),
         )
-        return panes.join(self.watermarks, self.batch_col)
+        return panes.where(F.col("_rows") > 0).join(self.watermarks, self.batch_col)
 
     def _windows(self, keys, window_s, slide_s, weights) -> DataFrame:
         check_window(window_s, slide_s)
@@ -120,4 +134,6 @@ class Replay:
         if self.final_watermark_us is None:
             return df.where(F.lit(False))
         end_us = F.col("window_start_us") + F.lit(window_s * MICROS_PER_SECOND)
-        return df.where(end_us <= F.lit(self.final_watermark_us))
+        # Null-tolerant on purpose: a strict comparison would let the optimizer infer a not-null
+        # filter on the pane and push it, with the event-time parse, below the aggregates.
+        return df.where(F.coalesce(end_us <= F.lit(self.final_watermark_us), F.lit(False)))

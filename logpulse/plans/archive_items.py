@@ -17,7 +17,12 @@ def timed_items(spark: SparkSession, folder: str) -> DataFrame:
     return read_log_items(spark, folder).withColumn("t", parse_wire_time("timesatmp"))
 
 
-def trusted_items(items: DataFrame, time_col: str = "t", arrival_col: str = "received") -> DataFrame:
-    """Items an event-time stream keeps: time present and at most 300 s after arrival."""
+def trusted(time_col: str = "t", arrival_col: str = "received"):
+    """Whether an event-time stream keeps an item: time present and at most 300 s after arrival."""
     ahead = epoch_micros(time_col) - epoch_micros(arrival_col)
-    return items.where(F.col(time_col).isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * 1_000_000)))
+    return F.col(time_col).isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * 1_000_000))
+
+
+def trusted_items(items: DataFrame, time_col: str = "t", arrival_col: str = "received") -> DataFrame:
+    """Items an event-time stream keeps (see :func:`trusted`)."""
+    return items.where(trusted(time_col, arrival_col))

@@ -18,7 +18,7 @@ from logpulse.functions.columns import is_error, per_second_rate
 from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros
 from logpulse.operators.metrics import alerts_from_metrics
 from logpulse.operators.replay import Replay
-from logpulse.plans.archive_items import UNTRUSTED_AHEAD_S, timed_items, trusted_items
+from logpulse.plans.archive_items import timed_items, trusted
 from logpulse.plans.topics import checked_records, flatten_items
 from logpulse.sources.tables import read_records
 
@@ -27,7 +27,7 @@ LATENESS_S = 10
 
 def archive_replay(spark: SparkSession, folder: str, lateness_s: int = LATENESS_S, late_rule: str = "current") -> Replay:
     """The archive replayed one micro-batch per ingest batch, in ascending order."""
-    return Replay(trusted_items(timed_items(spark, folder)), "batch_id", "t", lateness_s, late_rule)
+    return Replay(timed_items(spark, folder), "batch_id", "t", lateness_s, late_rule, keep=trusted("t", "received"))
 
 
 def replay_metrics(replay: Replay, window_s: int = 60, slide_s: int = 10) -> DataFrame:
@@ -91,15 +91,13 @@ def stream_monitor_archive(
 
 
 def topic_items(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """Items of one input topic with event time, arrival minute as batch, untrusted clocks removed."""
+    """Items of one input topic with their event time ``ts`` and arrival minute as ``batch``."""
     records = read_records(spark, folder, "log_records").where(F.col("topic") == topic)
     items = flatten_items(checked_records(records), keep=("topic", "partition", "offset", "timestamp"))
     us = epoch_micros("timestamp")
     step = F.lit(60 * MICROS_PER_SECOND)
     minute = ((us - F.pmod(us, step)) / step).cast("bigint")
-    ahead = epoch_micros("ts") - epoch_micros("timestamp")
-    kept = items.where(F.col("ts").isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * MICROS_PER_SECOND)))
-    return kept.withColumn("batch", minute)
+    return items.withColumn("batch", minute)
 
 
 def monitor_input_topic(
@@ -112,7 +110,7 @@ def monitor_input_topic(
     lateness_s: int = LATENESS_S,
 ) -> DataFrame:
     """The monitoring job over one input topic, one micro-batch per arrival minute: both sinks' records."""
-    replay = Replay(topic_items(spark, folder, topic), "batch", "ts", lateness_s)
+    replay = Replay(topic_items(spark, folder, topic), "batch", "ts", lateness_s, keep=trusted("ts", "timestamp"))
     return sink_records(replay_metrics(replay, window_s, slide_s), threshold)
 
 
