@@ -26,3 +26,17 @@ def trusted(time_col: str = "t", arrival_col: str = "received"):
 def trusted_items(items: DataFrame, time_col: str = "t", arrival_col: str = "received") -> DataFrame:
     """Items an event-time stream keeps (see :func:`trusted`)."""
     return items.where(trusted(time_col, arrival_col))
+
+
+def require_event_time(items: DataFrame, time_col: str = "t", on_bad: str = "flag") -> DataFrame:
+    """Items with a usable event time.
+
+    ``on_bad="flag"`` drops the others (report them with the quarantine jobs);
+    ``on_bad="fail"`` fails the job on the first item without one.
+    """
+    if on_bad == "fail":
+        failure = F.raise_error(F.lit("log item without a usable event time"))
+        return items.withColumn(time_col, F.coalesce(F.col(time_col), failure.cast("timestamp")))
+    if on_bad != "flag":
+        raise ValueError("on_bad must be 'flag' or 'fail'")
+    return items.where(F.col(time_col).isNotNull())

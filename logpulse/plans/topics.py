@@ -19,9 +19,21 @@ from logpulse.sources.tables import RECORD_COLUMNS, read_log_items, read_monitor
 # ---------------------------------------------------------------- input envelopes
 
 
-def checked_records(records: DataFrame) -> DataFrame:
-    """Records plus ``_env``: the envelope check (``reason`` null when good, ``items`` when good)."""
-    return with_envelope(records, "value", "_env")
+def checked_records(records: DataFrame, on_bad: str = "flag") -> DataFrame:
+    """Records plus ``_env``: the envelope check (``reason`` null when good, ``items`` when good).
+
+    ``on_bad="flag"`` keeps bad records, marked by their reason, for a rejects
+    table; ``on_bad="fail"`` makes the job (or micro-batch) fail on the first
+    bad record instead.
+    """
+    checked = with_envelope(records, "value", "_env")
+    if on_bad == "fail":
+        reason = F.col("_env.reason")
+        failure = F.raise_error(F.concat(F.lit("bad input envelope: "), reason))
+        return checked.withColumn("_env", F.when(reason.isNull(), F.col("_env")).otherwise(failure.cast(checked.schema["_env"].dataType)))
+    if on_bad != "flag":
+        raise ValueError("on_bad must be 'flag' or 'fail'")
+    return checked
 
 
 def flatten_items(checked: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
@@ -95,35 +107,36 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return held.withColumn("missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
 
 
-def publish_archive_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack distinct archived items back into keyed JSON envelopes, the inverse of ingest.
+def pack_envelopes(items: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Items -> keyed envelope records ``key, value, n_items``: the inverse of decode and flatten.
 
-    Items sharing an envelope key form one envelope, in position order; an item
-    without a key is an envelope alone.  Envelopes hold at most a handful of
-    items, so collecting one envelope's items is bounded.
+    Items sharing a non-null ``key`` form one envelope, sorted by ``order``
+    (nulls first); an item with a null key is an envelope alone.  Envelopes hold
+    a handful of items, so collecting one envelope's items is bounded.
     """
-    items = read_log_items(spark, folder).distinct()
-    lone = F.col("envelope_key").isNull()
-    group = F.when(lone, F.to_json(F.struct(*items.columns))).otherwise(F.col("envelope_key"))
-    order = F.struct(
-        F.col("position"),
-        F.col("text"),
-        F.col("host"),
-        F.col("level"),
-        F.col("timesatmp"),
-    )
+    lone = F.col(key).isNull()
+    group = F.when(lone, F.to_json(F.struct(*items.columns))).otherwise(F.col(key))
     item = F.struct("timesatmp", "host", "level", "text")
     packed = items.groupBy(lone.alias("_lone"), group.alias("_group")).agg(
-        F.first("envelope_key", ignorenulls=True).alias("envelope_key"),
-        F.array_sort(F.collect_list(F.struct(order.alias("o"), item.alias("i")))).alias("_items"),
+        F.first(key, ignorenulls=True).alias("_key"),
+        F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), item.alias("i")))).alias("_items"),
     )
     return packed.select(
-        utf8("envelope_key").alias("key"),
+        utf8("_key").alias("key"),
         utf8(envelope_json(F.transform("_items", lambda x: x["i"]))).alias("value"),
         F.size("_items").cast("int").alias("n_items"),
     )
 
 
+def publish_archive_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct archived items packed back into keyed JSON envelopes, ready to publish to an input topic.
+
+    Items of one envelope key are ordered by position, then text, host, level and wire time.
+    """
+    items = read_log_items(spark, folder).distinct()
+    return pack_envelopes(items, "envelope_key", ["position", "text", "host", "level", "timesatmp"])
+
+
 # ---------------------------------------------------------------- published alerts
 
 

@@ -110,3 +110,26 @@ def test_settings_parsing(spark):
     t = spark.createDataFrame([(None,), ("1.0",), (" 0.75 ",), ("-1",), ("2e-2",), (".5",), ("abc",), ("1.0.0",), ("",)], "s string")
     got = [r["v"] for r in t.select(parse_decimal_setting("s", 1.0).alias("v")).collect()]
     assert got == [1.0, 1.0, 0.75, -1.0, 0.02, 0.5, None, None, None]
+
+
+def test_on_bad_fail_raises_and_flag_marks(spark):
+    from logpulse.plans.topics import checked_records, flatten_items
+
+    # Made-up records for the test: one good envelope, one truncated.
+    good = spark.createDataFrame([(b'{"items":[{"host":"h","level":"INFO"}]}', "t", 0, 1)], "value binary, topic string, partition int, offset bigint")
+    bad = spark.createDataFrame([(b'{"items":[{"host"', "t", 0, 2)], "value binary, topic string, partition int, offset bigint")
+    assert flatten_items(checked_records(good, on_bad="fail")).count() == 1
+    with pytest.raises(Exception, match="bad input envelope"):
+        flatten_items(checked_records(bad, on_bad="fail")).collect()
+    assert checked_records(bad).first()["_env"]["reason"] == "not_json"
+
+
+def test_require_event_time(spark):
+    import datetime as dt
+
+    from logpulse.plans.archive_items import require_event_time
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1),), (None,)], "t timestamp")
+    assert require_event_time(df).count() == 1
+    with pytest.raises(Exception, match="without a usable event time"):
+        require_event_time(df, on_bad="fail").collect()
