@@ -43,10 +43,15 @@ def stream_log_metrics(
 
 
 def stream_error_alerts(
-    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0
+    spark: SparkSession,
+    folder: str,
+    window_s: int = 60,
+    slide_s: int = 10,
+    threshold: float = 1.0,
+    late_rule: str = "current",
 ) -> DataFrame:
     """Closed-window alerts of the event-time stream; every row, error or not, advances the watermark."""
-    replay = archive_replay(spark, folder)
+    replay = archive_replay(spark, folder, late_rule=late_rule)
     counted = replay.window_sums(["host"], window_s, slide_s, {"n": is_error().cast("int")})
     rate = per_second_rate("n", window_s)
     alerts = counted.where(F.col("n") >= 1).withColumn("error_rate", rate)

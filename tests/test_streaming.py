@@ -106,3 +106,19 @@ def test_replay_drops_late_rows_per_window(spark, scratch):
     assert late[("host3", "DEBUG")] == 6
     # host1's item at 00:01:05 loses only the window ending 00:01:10.
     assert late[("host1", "ERROR")] == 1
+
+
+def test_alert_stream_counts_every_row_toward_the_watermark(spark, scratch):
+    from logpulse.streaming.monitor import windowed_stream_alerts
+
+    write_archive(spark, scratch)
+    items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches")))
+    alerts = windowed_stream_alerts(items, 60, 10, 10, THRESHOLD)
+    q = (alerts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(scratch, "alerts"))
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(r["window_start"], r["host"], r["error_rate"]) for r in spark.read.parquet(os.path.join(scratch, "alerts")).collect()}
+    want = stream_replay.stream_error_alerts(spark, scratch, threshold=THRESHOLD, late_rule="previous").collect()
+    assert got == {(r["window_start"], r["host"], r["error_rate"]) for r in want}
+    # Alerts for host4's burst close only because later non-error rows moved the watermark.
+    assert any(h == "host4" for _, h, _ in got)
