@@ -50,7 +50,7 @@ def prefix_max_before(table: DataFrame, order_col: str, value_col: str, out_col:
     blocks = blocks.withColumn("_before_block", F.max("_block_max").over(before_blocks)).drop("_block_max")
     inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_inside = blocked.withColumn("_before_inside", F.max(value_col).over(inside))
-    joined = with_inside.join(F.broadcast(blocks), "_block")
+    joined = with_inside.join(broadcast_if_small(blocks), "_block")
     return joined.withColumn(out_col, F.greatest("_before_block", "_before_inside")).drop(
         "_block", "_before_block", "_before_inside"
     )
@@ -84,7 +84,9 @@ class Replay:
         self.time_col = time_col
         delay = lateness_s * MICROS_PER_SECOND
         kept_us = F.when(F.col("_keep"), epoch_micros(time_col))
-        per_batch = self.rows.groupBy(batch_col).agg(F.max(kept_us).alias("_max_us")).where(F.col("_max_us").isNotNull())
+        per_batch = self.rows.groupBy(batch_col).agg(F.max(kept_us).alias("_max_us"))
+        # One row per batch: materialised once, so the prefix steps below read it, not the archive.
+        per_batch = materialize(per_batch.where(F.coalesce(F.col("_max_us").isNotNull(), F.lit(False))))
         with_before = prefix_max_before(per_batch, batch_col, "_max_us", "_before_us")
         if late_rule == "previous":
             # The watermark of the previous batch: the running maximum is monotone, so it is the
