@@ -57,3 +57,29 @@ def test_topic_monitor_refuses_window_not_multiple_of_slide(spark, sf001, scratc
 
     with _pytest.raises(ValueError):
         start_topic_monitor(replay_capture(spark, sf001, glob="log_records.parquet"), FileSinks(scratch), scratch, scratch, 25, 10)
+
+
+def test_ingest_restart_writes_each_record_once(spark, scratch):
+    import datetime as dt
+    import os
+
+    from logpulse.streaming.ingest import start_ingest
+    from logpulse.streaming.sources import RECORDS_SCHEMA, replay_capture
+
+    # Made-up input records for the test; record 1 is delivered again after the restart.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    env = b'{"items":[{"timesatmp":"2024-01-01 00:00:01.5","host":"h","level":"INFO","text":"x"},{"host":"h2"}]}'
+
+    def rec(offset, value=env):
+        return (b"k", value, "applogs.main", 0, offset, t0 + dt.timedelta(seconds=offset), 0)
+
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame([rec(1), rec(2, b"not json")], RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
+    run, ckpt = os.path.join(scratch, "run"), os.path.join(scratch, "ckpt")
+    start_ingest(replay_capture(spark, src + "/*"), run, ckpt, trigger={"availableNow": True}).awaitTermination()
+    spark.createDataFrame([rec(1), rec(3)], RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
+    start_ingest(replay_capture(spark, src + "/*"), run, ckpt, trigger={"availableNow": True}).awaitTermination()
+    items = spark.read.parquet(os.path.join(run, "items")).collect()
+    assert sorted((r["offset"], r["position"]) for r in items) == [(1, 0), (1, 1), (3, 0), (3, 1)]
+    rejects = spark.read.parquet(os.path.join(run, "rejects")).collect()
+    assert [(r["offset"], r["reason"]) for r in rejects] == [(2, "not_json")]
