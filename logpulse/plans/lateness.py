@@ -20,6 +20,10 @@ HOUR_S = 3600
 PERCENTILES = {"p50_lag_s": 50, "p90_lag_s": 90, "p99_lag_s": 99}
 
 
+def _seconds(micros_col: str):
+    return (F.col(micros_col) / F.lit(1_000_000.0)).alias(micros_col)
+
+
 def lags(spark: SparkSession, folder: str) -> DataFrame:
     items = timed_items(spark, folder).where(F.col("t").isNotNull())
     return items.select(
@@ -38,10 +42,9 @@ def event_lag_percentiles(spark: SparkSession, folder: str, late_s: int = 10) ->
         F.count_if(F.col("lag_us") > F.lit(late_s * 1_000_000)).alias("late_rows"),
         F.count_if(F.col("lag_us") < 0).alias("ahead_rows"),
     )
-    secs = lambda c: (F.col(c) / F.lit(1_000_000.0)).alias(c)
     out = picked.join(extra, "hour")
     return out.select(
-        "hour", "rows", *[secs(n) for n in PERCENTILES], (F.col("_max") / F.lit(1_000_000.0)).alias("max_lag_s"),
+        "hour", "rows", *[_seconds(n) for n in PERCENTILES], _seconds("_max").alias("max_lag_s"),
         "late_rows", "ahead_rows",
     )
 

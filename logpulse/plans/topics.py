@@ -14,7 +14,7 @@ from logpulse.functions.codecs import bytes_to_double, parse_decimal_setting, pa
 from logpulse.functions.envelopes import envelope_json, with_envelope
 from logpulse.functions.times import floor_time, parse_wire_time, utc_date
 from logpulse.operators.sizing import broadcast_if_small
-from logpulse.sources.tables import RECORD_COLUMNS, read_log_items, read_monitors, read_records, read_table
+from logpulse.sources.tables import read_log_items, read_monitors, read_records, read_table
 
 # ---------------------------------------------------------------- input envelopes
 
