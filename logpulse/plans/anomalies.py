@@ -27,7 +27,7 @@ HOUR_S = 3600
 
 def error_anomalies_vs_baseline(spark: SparkSession, folder: str, sigmas: float = 3.0, min_errors: int = 5) -> DataFrame:
     """Host minutes with errors > mean + ``sigmas`` * stddev (sample) and at least ``min_errors``."""
-    items = timed_items(spark, folder).where(F.col("t").isNotNull())
+    items = timed_items(spark, folder)
     bounds = items.agg(F.min(epoch_micros("t")).alias("lo"), F.max(epoch_micros("t")).alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "host string, minute timestamp, errors bigint, mean double, stddev double")
@@ -36,8 +36,8 @@ def error_anomalies_vs_baseline(spark: SparkSession, folder: str, sigmas: float
     hi_us = bounds["hi"] - bounds["hi"] % minute_us
     minutes = (hi_us - lo_us) // minute_us + 1
     per_minute = items.where(is_error()).groupBy("host", floor_time("t", MINUTE_S).alias("minute")).agg(
-        F.count(F.lit(1)).alias("errors")
-    )
+        F.count_if(F.col("t").isNotNull()).alias("errors")
+    ).where(F.col("errors") >= 1)
     m = F.lit(float(minutes))
     by_host = Window.partitionBy("host")
     with_mean = per_minute.withColumn("mean", F.sum("errors").over(by_host) / m)
@@ -66,12 +66,12 @@ def adaptive_alert_thresholds(
     uses a forecast of zero, so only ``min_errors`` applies.  Output:
     ``window_start, window_end, host, errors, expected, threshold, error_rate``.
     """
-    items = timed_items(spark, folder).where(F.col("t").isNotNull())
+    items = timed_items(spark, folder)
     errors = window_sums(items, "t", ["host"], window_s, slide_s, {"errors": is_error().cast("int")})
     errors = errors.where(F.col("errors") >= 1)
     hourly = items.where(is_error()).groupBy("host", floor_time("t", HOUR_S).alias("hour")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+        F.count_if(F.col("t").isNotNull()).alias("_n")
+    ).where(F.col("_n") >= 1)
     order = Window.partitionBy("host").orderBy("hour")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     first_hour = F.min("hour").over(Window.partitionBy("host"))
