@@ -15,10 +15,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def checkpoint_dir(spark) -> str | None:
+    """The shared checkpoint folder the session names (``spark.checkpoint.dir``), if any."""
+    try:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:  # some session kinds refuse unknown keys instead of returning the default
+        configured = None
+    if configured:
+        return configured
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext
+        return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage (reliable checkpoint, else cache)."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     cached = df.cache()
     cached.count()

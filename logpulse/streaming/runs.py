@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.operators.sizing import checkpoint_dir
 from logpulse.plans.fleet import runnable_monitors
 from logpulse.streaming.ingest import start_ingest
 from logpulse.streaming.monitor import PROCESSING_TIME, RECORD_ITEM_ID, FileSinks, record_items, start_monitor
@@ -30,7 +31,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     cluster session must name a shared folder, since executors on other
     machines cannot see this machine's disk.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = checkpoint_dir(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("streaming runs need spark.checkpoint.dir set to a folder shared by the cluster")
