@@ -85,7 +85,7 @@ def adaptive_alert_thresholds(
         "hour",
         F.when(F.col("_hours") > 0, F.col("_prior") / F.col("_hours") * per_window).otherwise(F.lit(0.0)).alias("expected"),
     )
-    # A window is judged against the forecast of the hour its start falls in; hours without their
+    # A window is compared with the forecast of the hour its start falls in; hours without their
     # own errors reuse the latest earlier forecast of the host.
     keyed = errors.withColumn("hour", floor_time("window_start", HOUR_S))
     joined = join_null_safe(keyed, baseline, ["host", "hour"], "left")

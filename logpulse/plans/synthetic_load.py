@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.sources.synthetic import generate_records
+from logpulse.sources.synthetic import DEFAULT_START, generate_records
 from logpulse.sources.tables import read_hosts, read_table
 
 
-def generate_synthetic_records(spark: SparkSession, folder: str, seed: int = 42, level: str | None = None) -> DataFrame:
-    """As many seeded envelopes as the capture holds records, hosts drawn from the registry."""
-    envelopes = read_table(spark, folder, "log_records").count()
-    return generate_records(spark, read_hosts(spark, folder), envelopes, seed=seed, level=level)
+def generate_synthetic_records(
+    spark: SparkSession,
+    folder: str,
+    seed: int = 42,
+    level: str | None = None,
+    start: dt.datetime = DEFAULT_START,
+    envelopes: int | None = None,
+) -> DataFrame:
+    """Seeded envelopes with hosts drawn from the registry; by default as many as the capture holds records."""
+    if envelopes is None:
+        envelopes = read_table(spark, folder, "log_records").count()
+    return generate_records(spark, read_hosts(spark, folder), envelopes, seed=seed, level=level, start=start)
