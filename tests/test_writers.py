@@ -71,3 +71,16 @@ def test_late_drops_are_reported(spark, scratch):
                       lateness_s=10, trigger={"availableNow": True})
     q.awaitTermination()
     assert dropped_as_late(q) >= 1
+
+
+def test_compacted_archive_has_a_folder_per_date_and_one_without(spark, sf001, scratch):
+    from logpulse.plans.archive_reports import compact_archive_by_event_date, write_compacted_archive
+
+    out = os.path.join(scratch, "compacted")
+    compacted = compact_archive_by_event_date(spark, sf001)
+    write_compacted_archive(compacted, out)
+    folders = sorted(os.listdir(out))
+    assert "event_date=__HIVE_DEFAULT_PARTITION__" in folders
+    assert sum(f.startswith("event_date=20") for f in folders) >= 3
+    back = spark.read.parquet(out)
+    assert back.count() == compacted.count()
