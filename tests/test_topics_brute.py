@@ -175,3 +175,16 @@ def test_rate_matches_brute(spark, sf001):
         want[(r["topic"], r["partition"], r["offset"])] = (rate == count * 1000.0 / (w * 1000)) if ok else None
     got = {(r["topic"], r["partition"], r["offset"]): r["rate_matches"] for r in topics.decode_metric_records(spark, sf001).collect()}
     assert got == want
+
+
+def test_pack_envelopes_orders_ties_with_nulls_first(spark):
+    schema = "envelope_key string, position int, timesatmp string, host string, level string, text string"
+    items = spark.createDataFrame(
+        [("e", 1, "b", "h", "INFO", "a"), ("e", 1, "a", "h", "INFO", None), ("e", 0, "c", None, None, "z"), (None, 5, "d", "h", "X", "t")],
+        schema,
+    )
+    packed = {None if r["key"] is None else bytes(r["key"]).decode(): json.loads(bytes(r["value"]))
+              for r in topics.pack_envelopes(items, "envelope_key", ["position", "text", "host", "level", "timesatmp"]).collect()}
+    assert [i["timesatmp"] for i in packed["e"]["items"]] == ["c", "a", "b"]
+    assert packed["e"]["items"][0] == {"timesatmp": "c", "host": None, "level": None, "text": "z"}
+    assert [i["timesatmp"] for i in packed[None]["items"]] == ["d"]
