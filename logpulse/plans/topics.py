@@ -14,6 +14,7 @@ from logpulse.functions.codecs import bytes_to_double, parse_decimal_setting, pa
 from logpulse.functions.envelopes import envelope_json, with_envelope
 from logpulse.functions.times import floor_time, parse_wire_time, utc_date
 from logpulse.operators.sizing import broadcast_if_small
+from logpulse.sources.files import write_run_folder
 from logpulse.sources.tables import read_log_items, read_monitors, read_records, read_table
 
 # ---------------------------------------------------------------- input envelopes
@@ -74,10 +75,14 @@ def quarantine_bad_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_ingest(checked: DataFrame, items_path: str, rejects_path: str) -> None:
-    """Write good items to the log table and bad records, with their reason, to a rejects table."""
+    """Write good items to the log table and bad records, with their reason, to a rejects table.
+
+    Both folders are replaced whole, so rerunning the ingest of a capture never
+    duplicates rows (the streaming ingest writes one folder per micro-batch instead).
+    """
     checked = checked.persist()
-    flatten_items(checked).write.mode("append").parquet(items_path)
-    bad_records(checked).write.mode("append").parquet(rejects_path)
+    write_run_folder(flatten_items(checked), items_path)
+    write_run_folder(bad_records(checked), rejects_path)
     checked.unpersist()
 
 

@@ -19,7 +19,7 @@ from logpulse.operators.sizing import checkpoint_dir
 from logpulse.plans.fleet import runnable_monitors
 from logpulse.streaming.ingest import start_ingest
 from logpulse.streaming.monitor import PROCESSING_TIME, RECORD_ITEM_ID, FileSinks, record_items, start_monitor
-from logpulse.streaming.sources import replay_capture
+from logpulse.streaming.sources import heartbeat, replay_capture
 
 SINK_COLUMNS = "sink string, window_start timestamp, window_end timestamp, key binary, value binary"
 
@@ -111,10 +111,9 @@ def processing_time_stream_monitor(
     run = run_folder(spark, "live")
     records = capture_stream(spark, folder).where(F.col("topic") == topic)
     items = record_items(records)
-    heartbeat = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     query = start_monitor(
         items, FileSinks(run), f"{run}/_checkpoint", window_s, slide_s, threshold,
-        lateness_s=0, clock=PROCESSING_TIME, heartbeat=heartbeat, trigger={"processingTime": f"{slide_s} seconds"},
+        lateness_s=0, clock=PROCESSING_TIME, heartbeat=heartbeat(spark), trigger={"processingTime": f"{slide_s} seconds"},
         dedupe_keys=RECORD_ITEM_ID,
     )
     try:

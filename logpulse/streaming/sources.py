@@ -68,3 +68,8 @@ def replay_archive(spark: SparkSession, path: str, files_per_trigger: int = 1, g
 def replay_capture(spark: SparkSession, path: str, files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
     """A topic capture in the Kafka source layout as a stream."""
     return replay_files(spark, path, RECORDS_SCHEMA, files_per_trigger, glob)
+
+
+def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """A ``rate`` stream to union with processing-time input, so windows keep closing when input stops."""
+    return spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()

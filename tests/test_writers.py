@@ -84,3 +84,13 @@ def test_compacted_archive_has_a_folder_per_date_and_one_without(spark, sf001, s
     assert sum(f.startswith("event_date=20") for f in folders) >= 3
     back = spark.read.parquet(out)
     assert back.count() == compacted.count()
+
+
+def test_batch_ingest_rerun_does_not_duplicate(spark, sf001, scratch):
+    items, rejects = os.path.join(scratch, "items"), os.path.join(scratch, "rejects")
+    checked = topics.checked_records(topics.read_records(spark, sf001, "log_records"))
+    topics.write_ingest(checked, items, rejects)
+    first = spark.read.parquet(items).count()
+    topics.write_ingest(checked, items, rejects)
+    assert spark.read.parquet(items).count() == first == topics.ingest_log_records(spark, sf001).count()
+    assert spark.read.parquet(rejects).count() == topics.quarantine_bad_envelopes(spark, sf001).count()
