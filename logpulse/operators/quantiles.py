@@ -47,21 +47,26 @@ def kth_smallest(
     """Per group: ``*groups, rows`` and one column per entry of ``ranks`` holding the value of that rank.
 
     ``ranks`` maps an output name to an expression of ``rows`` (the group's row
-    count) giving a 1-based rank.  ``value_col`` must be a non-null BIGINT.
+    count) giving a 1-based rank.  ``value_col`` is a BIGINT; null values are
+    ignored, and groups without any value give no row.  Nulls are counted out
+    after aggregating rather than filtered first, so an expensive value
+    expression is not copied into a pushed-down filter.
     """
     groups = list(groups)
     keys = [*groups, "q"]
     vals = rows.select(*groups, F.col(value_col).alias("_v"))
     stats = materialize(
-        vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        vals.groupBy(*groups)
+        .agg(F.count("_v").alias("rows"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        .where(F.col("rows") > 0)
     )
     per_group = broadcast_if_small(stats.select(*groups, "_lo", _width(buckets).alias("_w")))
 
     # Pass 1 over all rows: one histogram per group serves every rank.
     bucket = F.expr("div(_v - _lo, _w)").alias("_b")
     hist = vals.join(per_group, groups).groupBy(*groups, bucket).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
-    )
+        F.count("_v").alias("_n"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
+    ).where(F.col("_n") > 0)
     wanted = stats.select(
         *groups,
         F.explode(F.array(*[F.struct(F.lit(n).alias("q"), r.cast("bigint").alias("k")) for n, r in ranks.items()])).alias("_t"),

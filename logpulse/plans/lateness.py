@@ -25,7 +25,8 @@ def _seconds(micros_col: str):
 
 
 def lags(spark: SparkSession, folder: str) -> DataFrame:
-    items = timed_items(spark, folder).where(F.col("t").isNotNull())
+    """``hour, lag_us`` per archived item; ``lag_us`` is null when the event time is unusable."""
+    items = timed_items(spark, folder)
     return items.select(
         floor_time("received", HOUR_S).alias("hour"), (epoch_micros("received") - epoch_micros("t")).alias("lag_us")
     )
@@ -54,8 +55,8 @@ def approx_event_lag_percentiles(spark: SparkSession, folder: str, accuracy: int
     lag = lags(spark, folder)
     qs = [q / 100 for q in PERCENTILES.values()]
     out = lag.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("rows"), F.percentile_approx("lag_us", qs, accuracy).alias("_p")
-    )
+        F.count("lag_us").alias("rows"), F.percentile_approx("lag_us", qs, accuracy).alias("_p")
+    ).where(F.col("rows") > 0)
     return out.select(
         "hour", "rows", *[(F.col("_p")[i] / F.lit(1_000_000.0)).alias(n) for i, n in enumerate(PERCENTILES)]
     )

@@ -19,7 +19,7 @@ WIRE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}$")
 
 def test_approx_percentiles_within_rank_bound(spark, sf001):
     approx = {r["hour"]: r for r in lateness.approx_event_lag_percentiles(spark, sf001).collect()}
-    lags = lateness.lags(spark, sf001).groupBy("hour").agg(F.sort_array(F.collect_list("lag_us")).alias("v")).collect()
+    lags = lateness.lags(spark, sf001).where(F.col("lag_us").isNotNull()).groupBy("hour").agg(F.sort_array(F.collect_list("lag_us")).alias("v")).collect()
     assert approx and len(approx) == len(lags)
     for row in lags:
         values, got = row["v"], approx[row["hour"]]

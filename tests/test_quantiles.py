@@ -27,3 +27,9 @@ def test_kth_smallest_matches_sorting(spark, buckets):
         assert got[g]["first"] == values[0]
         assert got[g]["median"] == values[(n * 50 + 99) // 100 - 1]
         assert got[g]["last"] == values[-1]
+
+
+def test_nulls_are_ignored(spark):
+    df = spark.createDataFrame([(1, None), (1, 5), (1, 3), (2, None)], "g int, v bigint")
+    got = {r["g"]: (r["rows"], r["lo"]) for r in kth_smallest(df, ["g"], "v", {"lo": F.lit(1)}).collect()}
+    assert got == {1: (2, 3)}
