@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators.sizing import checkpoint_dir
-from logpulse.plans.fleet import runnable_monitors
+from logpulse.sources.tables import read_monitors
+from logpulse.streaming.fleet import start_fleet
 from logpulse.streaming.ingest import start_ingest
 from logpulse.streaming.monitor import PROCESSING_TIME, RECORD_ITEM_ID, FileSinks, record_items, start_monitor
 from logpulse.streaming.sources import heartbeat, replay_capture
@@ -77,22 +78,19 @@ def stream_fleet_monitor(spark: SparkSession, folder: str) -> DataFrame:
     Lateness is each monitor's slide.
     """
     run = run_folder(spark, "fleet")
-    monitors = runnable_monitors(spark, folder, need_threshold=True).collect()
-    queries = []
-    for m in monitors:
-        records = capture_stream(spark, folder).where(F.col("topic") == m["topic"])
-        path = f"{run}/{m['monitor']}"
-        queries.append(
-            start_monitor(
-                record_items(records), FileSinks(path), f"{path}/_checkpoint", int(m["window_s"]), int(m["slide_s"]),
-                float(m["threshold"]), trigger={"availableNow": True}, dedupe_keys=RECORD_ITEM_ID,
-            )
-        )
-    for q in queries:
+    monitors = read_monitors(spark, folder)
+    queries = start_fleet(
+        monitors,
+        lambda topic: capture_stream(spark, folder).where(F.col("topic") == topic),
+        lambda m: FileSinks(f"{run}/{m['monitor']}"),
+        f"{run}/_checkpoints",
+        trigger={"availableNow": True},
+    )
+    for q in queries.values():
         q.awaitTermination()
     out = None
-    for m in monitors:
-        part = read_sinks(spark, f"{run}/{m['monitor']}").select(F.lit(m["monitor"]).alias("monitor"), "*")
+    for name in queries:
+        part = read_sinks(spark, f"{run}/{name}").select(F.lit(name).alias("monitor"), "*")
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "monitor string, " + SINK_COLUMNS)

@@ -41,3 +41,16 @@ def test_missing_connector_is_reported(spark):
         assert "kafka" in str(exc).lower()
     else:
         pytest.skip("a Kafka connector is installed")
+
+
+def test_fleet_sinks_use_each_monitors_topics_and_broker(spark, sf001):
+    from logpulse.sources.tables import read_monitors
+    from logpulse.streaming.fleet import kafka_sinks_for, monitor_plan
+
+    plan = {m["monitor"]: m for m in monitor_plan(read_monitors(spark, sf001))}
+    assert "bad-ratio" not in plan and "bad-text" not in plan and "core-60s" in plan
+    sinks = kafka_sinks_for("fallback:9092")(plan["core-60s"])
+    assert sinks.topics == {"metrics": "metrics.main.60s", "alerts": "alerts.main.60s"}
+    assert sinks.servers == "broker-a.example:9092"
+    default = kafka_sinks_for("fallback:9092")(plan["edge-default"])
+    assert default.servers == "fallback:9092"
