@@ -1,9 +1,12 @@
 """Topic jobs with binary values or JSON records, checked against plain-Python decoding (sf0.01)."""
 
 import json
+import os
 import struct
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logpulse.plans import fleet, topics
@@ -12,17 +15,22 @@ from logpulse.operators.metrics import windowed_error_alerts, windowed_log_metri
 from tests import brute
 
 
-def test_decode_alert_records(spark, sf001):
-    want = brute.decode_alerts(sf001)
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_decode_alert_records(spark, folder):
+    want = brute.decode_alerts(folder)
     got = {(r["topic"], r["partition"], r["offset"]): (r["host"], r["error_rate"], r["status"])
-           for r in topics.decode_alert_records(spark, sf001).collect()}
+           for r in topics.decode_alert_records(spark, folder).collect()}
     assert got == want
     assert any(s == "bad_value" for _, _, s in want.values())
 
 
-def test_daily_alert_counts(spark, sf001):
+def test_daily_alert_counts(spark, folder):
     want = defaultdict(lambda: [0, None])
-    for rec in brute.distinct_records(sf001, "alert_records"):
+    for rec in brute.distinct_records(folder, "alert_records"):
         v = rec["value"]
         if v is None or len(v) != 8:
             continue
@@ -31,34 +39,34 @@ def test_daily_alert_counts(spark, sf001):
         key = (rec["topic"], host, rec["timestamp"].date())
         want[key][0] += 1
         want[key][1] = rate if want[key][1] is None else max(want[key][1], rate)
-    got = {(r["topic"], r["host"], r["day"]): [r["alerts"], r["peak_error_rate"]] for r in topics.daily_alert_counts(spark, sf001).collect()}
+    got = {(r["topic"], r["host"], r["day"]): [r["alerts"], r["peak_error_rate"]] for r in topics.daily_alert_counts(spark, folder).collect()}
     assert got == {k: v for k, v in want.items()}
 
 
-def test_alert_episodes_partition_every_record(spark, sf001):
-    ep = topics.alert_episodes(spark, sf001).collect()
-    usable = sum(1 for r in brute.decode_alerts(sf001).values() if r[2] == "ok")
+def test_alert_episodes_partition_every_record(spark, folder):
+    ep = topics.alert_episodes(spark, folder).collect()
+    usable = sum(1 for r in brute.decode_alerts(folder).values() if r[2] == "ok")
     assert sum(r["records"] for r in ep) == usable
     assert all(r["episode_start"] <= r["episode_end"] for r in ep)
 
 
-def test_decode_metric_records(spark, sf001):
-    want = {(r["topic"], r["partition"], r["offset"]): brute.decode_metric(r) for r in brute.distinct_records(sf001, "metric_records")}
+def test_decode_metric_records(spark, folder):
+    want = {(r["topic"], r["partition"], r["offset"]): brute.decode_metric(r) for r in brute.distinct_records(folder, "metric_records")}
     got = {(r["topic"], r["partition"], r["offset"]): (r["host"], r["level"], r["count"], r["rate"], r["status"])
-           for r in topics.decode_metric_records(spark, sf001).collect()}
+           for r in topics.decode_metric_records(spark, folder).collect()}
     assert got == want
     assert {s for *_, s in want.values()} == {"ok", "bad_key", "bad_value"}
 
 
-def test_rate_matches_only_for_ok_records(spark, sf001):
-    rows = topics.decode_metric_records(spark, sf001).collect()
+def test_rate_matches_only_for_ok_records(spark, folder):
+    rows = topics.decode_metric_records(spark, folder).collect()
     assert all(r["rate_matches"] is None for r in rows if r["status"] != "ok")
     assert any(r["rate_matches"] is False for r in rows) and any(r["rate_matches"] for r in rows)
 
 
-def test_current_metrics_keep_latest(spark, sf001):
+def test_current_metrics_keep_latest(spark, folder):
     best = {}
-    for r in brute.distinct_records(sf001, "metric_records"):
+    for r in brute.distinct_records(folder, "metric_records"):
         host, level, count, rate, status = brute.decode_metric(r)
         if status != "ok":
             continue
@@ -66,12 +74,12 @@ def test_current_metrics_keep_latest(spark, sf001):
         order = (r["timestamp"], r["partition"], r["offset"])
         if key not in best or order > best[key][0]:
             best[key] = (order, (r["timestamp"], count, rate))
-    got = {(r["topic"], r["host"], r["level"]): (r["timestamp"], r["count"], r["rate"]) for r in topics.current_metrics_from_topic(spark, sf001).collect()}
+    got = {(r["topic"], r["host"], r["level"]): (r["timestamp"], r["count"], r["rate"]) for r in topics.current_metrics_from_topic(spark, folder).collect()}
     assert got == {k: v[1] for k, v in best.items()}
 
 
-def test_alerts_from_metric_records(spark, sf001):
-    monitors = sorted(brute.table(sf001, "monitors"), key=lambda m: m["monitor"])
+def test_alerts_from_metric_records(spark, folder):
+    monitors = sorted(brute.table(folder, "monitors"), key=lambda m: m["monitor"])
     thresholds = {}
     for m in monitors:
         topic = m["out_kafka_topic"]
@@ -80,12 +88,12 @@ def test_alerts_from_metric_records(spark, sf001):
         raw = m["alert_error_rate_thershold"]
         thresholds[topic] = 1.0 if raw is None else (float(raw.strip()) if brute.NUM.match(raw.strip()) else None)
     want = set()
-    for r in brute.distinct_records(sf001, "metric_records"):
+    for r in brute.distinct_records(folder, "metric_records"):
         host, level, _, rate, status = brute.decode_metric(r)
         thr = thresholds.get(r["topic"])
         if status != "bad_key" and level == "ERROR" and rate is not None and thr is not None and rate > thr:
             want.add((r["topic"], r["partition"], r["offset"], host, rate))
-    got = {(r["topic"], r["partition"], r["offset"], r["host"], r["error_rate"]) for r in topics.alerts_from_metric_records(spark, sf001).collect()}
+    got = {(r["topic"], r["partition"], r["offset"], r["host"], r["error_rate"]) for r in topics.alerts_from_metric_records(spark, folder).collect()}
     assert got == want and want
 
 
@@ -132,10 +140,10 @@ def _slides(folder):
     return slides
 
 
-def test_alert_episodes_brute(spark, sf001):
-    slides = _slides(sf001)
+def test_alert_episodes_brute(spark, folder):
+    slides = _slides(folder)
     per = defaultdict(list)
-    for rec in brute.distinct_records(sf001, "alert_records"):
+    for rec in brute.distinct_records(folder, "alert_records"):
         v = rec["value"]
         if v is None or len(v) != 8:
             continue
@@ -155,25 +163,25 @@ def test_alert_episodes_brute(spark, sf001):
             peak = rate if peak is None else max(peak, rate)
             prev = ts
         want.add((topic, host, start, prev, count, peak))
-    got = {tuple(r) for r in topics.alert_episodes(spark, sf001).collect()}
+    got = {tuple(r) for r in topics.alert_episodes(spark, folder).collect()}
     assert got == want
 
 
-def test_rate_matches_brute(spark, sf001):
+def test_rate_matches_brute(spark, folder):
     windows = {}
-    for m in sorted(brute.table(sf001, "monitors"), key=lambda m: m["monitor"]):
+    for m in sorted(brute.table(folder, "monitors"), key=lambda m: m["monitor"]):
         topic = m["out_kafka_topic"]
         if topic is None or topic in windows:
             continue
         raw = m["window_duration_sec"]
         windows[topic] = 60 if raw is None else (int(raw) if raw.isdigit() else None)
     want = {}
-    for r in brute.distinct_records(sf001, "metric_records"):
+    for r in brute.distinct_records(folder, "metric_records"):
         _, _, count, rate, status = brute.decode_metric(r)
         w = windows.get(r["topic"])
         ok = status == "ok" and w is not None and w > 0
         want[(r["topic"], r["partition"], r["offset"])] = (rate == count * 1000.0 / (w * 1000)) if ok else None
-    got = {(r["topic"], r["partition"], r["offset"]): r["rate_matches"] for r in topics.decode_metric_records(spark, sf001).collect()}
+    got = {(r["topic"], r["partition"], r["offset"]): r["rate_matches"] for r in topics.decode_metric_records(spark, folder).collect()}
     assert got == want
 
 
