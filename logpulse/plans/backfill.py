@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.codecs import double_to_bytes, metric_key, metric_value, utf8
 from logpulse.functions.columns import is_error, per_second_rate
+from logpulse.functions.times import floor_time
 from logpulse.operators.metrics import error_alerts, log_metrics, windowed_error_alerts, windowed_log_metrics
 from logpulse.operators.sizing import broadcast_if_small
 from logpulse.operators.windows import window_sums
@@ -163,3 +164,19 @@ def upsert_alert_state(current: DataFrame, updates: DataFrame) -> DataFrame:
     least as late, so rerunning over the same rows leaves the table unchanged.
     """
     return merge_latest(current, updates, ["host"], ["last_window_end", "alert_windows"])
+
+
+def host_flapping_report(spark: SparkSession, folder: str, min_episodes: int = 3) -> DataFrame:
+    """Hosts whose error episodes start and stop repeatedly: ``min_episodes`` or more starting in one UTC hour.
+
+    A flapping host raises and clears alerts in quick succession, which one fixed
+    threshold handles badly; this lists them per hour with their alerting windows
+    and peak rate.
+    """
+    episodes = error_episodes(spark, folder)
+    hourly = episodes.groupBy("host", floor_time("episode_start", HOUR_S).alias("hour")).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("windows").alias("alert_windows"),
+        F.max("peak_error_rate").alias("peak_error_rate"),
+    )
+    return hourly.where(F.col("episodes") >= min_episodes)

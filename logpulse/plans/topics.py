@@ -326,3 +326,25 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys, order_cols) -> Da
     best = F.max_by(F.struct(*payload), F.struct(*order_cols))
     merged = both.groupBy(*keys).agg(best.alias("_b"))
     return merged.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in payload])
+
+
+def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies delivered more than once, per capture, topic and arrival hour.
+
+    Rows equal in topic, partition and offset are one record delivered again by
+    an at-least-once capture.  ``rows`` counts what was captured, ``records``
+    the distinct records, ``redelivered`` the extra copies.
+    """
+    parts = None
+    for name in ("log_records", "metric_records", "alert_records"):
+        part = read_table(spark, folder, name).select(
+            F.lit(name).alias("capture"), "topic", "partition", "offset", "timestamp"
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    per_record = parts.groupBy("capture", "topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("timestamp").alias("_first")
+    )
+    out = per_record.groupBy("capture", "topic", floor_time("_first", 3600).alias("hour")).agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("records")
+    )
+    return out.withColumn("redelivered", F.col("rows") - F.col("records"))

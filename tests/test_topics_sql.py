@@ -13,6 +13,7 @@ JOBS = [
     (topics, "input_topic_throughput"),
     (topics, "offset_gaps"),
     (fleet, "monitor_settings_check"),
+    (topics, "redelivery_report"),
 ]
 
 
