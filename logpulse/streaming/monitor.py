@@ -37,14 +37,18 @@ def event_time_items(items: DataFrame, time_text: str = "timesatmp", arrival: st
 RECORD_ITEM_ID = ("topic", "partition", "offset", "position")
 
 
-def record_items(records: DataFrame) -> DataFrame:
+def record_items(records: DataFrame, event_time: bool = True) -> DataFrame:
     """Input records -> items of good envelopes with ``t`` (event time), ``received`` (arrival) and their id.
 
     ``topic, partition, offset, position`` identify an item, so copies of a
-    record delivered twice can be dropped (see ``dedupe_keys``).
+    record delivered twice can be dropped (see ``dedupe_keys``).  With
+    ``event_time`` the items without a usable event time, or more than 300 s
+    ahead of arrival, are left out; for processing-time windows every item counts.
     """
     items = flatten_items(checked_records(records), keep=("topic", "partition", "offset", "timestamp"))
     items = items.withColumnRenamed("timestamp", "received").withColumnRenamed("ts", "t")
+    if not event_time:
+        return items
     ahead = epoch_micros("t") - epoch_micros("received")
     return items.where(F.col("t").isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * 1_000_000)))
 
@@ -154,8 +158,9 @@ def start_monitor(
 ) -> StreamingQuery:
     """Start the monitoring job: one windowed stream, metrics then alerts per micro-batch, one checkpoint.
 
-    ``items`` holds ``host, level`` and, for event time, ``t``.  ``lateness_s``
-    defaults to the slide.  ``dedupe_keys`` names item-id columns whose copies
+    ``items`` holds ``host, level`` and, for event time, ``t`` (for processing
+    time, use ``record_items(records, event_time=False)`` so timeless items
+    count).  ``lateness_s`` defaults to the slide.  ``dedupe_keys`` names item-id columns whose copies
     count once (for example :data:`RECORD_ITEM_ID`).  ``trigger`` is passed to ``DataStreamWriter.trigger``
     (for example ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
     """

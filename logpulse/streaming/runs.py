@@ -20,7 +20,7 @@ from logpulse.sources.tables import read_monitors
 from logpulse.streaming.fleet import start_fleet
 from logpulse.streaming.ingest import start_ingest
 from logpulse.streaming.monitor import PROCESSING_TIME, RECORD_ITEM_ID, FileSinks, record_items, start_monitor
-from logpulse.streaming.sources import heartbeat, replay_capture
+from logpulse.streaming.sources import RECORDS_SCHEMA, heartbeat, replay_table
 
 SINK_COLUMNS = "sink string, window_start timestamp, window_end timestamp, key binary, value binary"
 
@@ -42,7 +42,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def capture_stream(spark: SparkSession, folder: str, table: str = "log_records") -> DataFrame:
-    return replay_capture(spark, folder, files_per_trigger=1, glob=f"{table}.parquet")
+    """A stored topic capture as a stream in the Kafka source layout."""
+    return replay_table(spark, folder, table, RECORDS_SCHEMA)
 
 
 def read_sinks(spark: SparkSession, path: str) -> DataFrame:
@@ -108,7 +109,7 @@ def processing_time_stream_monitor(
     """
     run = run_folder(spark, "live")
     records = capture_stream(spark, folder).where(F.col("topic") == topic)
-    items = record_items(records)
+    items = record_items(records, event_time=False)
     query = start_monitor(
         items, FileSinks(run), f"{run}/_checkpoint", window_s, slide_s, threshold,
         lateness_s=0, clock=PROCESSING_TIME, heartbeat=heartbeat(spark), trigger={"processingTime": f"{slide_s} seconds"},
@@ -117,6 +118,8 @@ def processing_time_stream_monitor(
     try:
         deadline = time.time() + 600
         while time.time() < deadline:
+            if not query.isActive:
+                raise RuntimeError(f"live monitor stopped: {query.exception()}")
             progress = query.recentProgress
             if any(src.get("numInputRows", 0) and "FileStreamSource" in src.get("description", "")
                    for p in progress for src in p.get("sources", [])):

@@ -73,3 +73,22 @@ def replay_capture(spark: SparkSession, path: str, files_per_trigger: int = 1, g
 def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """A ``rate`` stream to union with processing-time input, so windows keep closing when input stops."""
     return spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the cluster uses."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
+
+
+def replay_table(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+    """Stream a stored table ``folder/<table>.parquet``, written either as a folder of files or as one file.
+
+    The file source needs a folder: a table folder is read as it is, a single
+    file through its parent folder with a file-name filter.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return replay_files(spark, path, schema, files_per_trigger)
+    return replay_files(spark, folder, schema, files_per_trigger, glob=f"{table}.parquet")

@@ -83,3 +83,28 @@ def test_ingest_restart_writes_each_record_once(spark, scratch):
     assert sorted((r["offset"], r["position"]) for r in items) == [(1, 0), (1, 1), (3, 0), (3, 1)]
     rejects = spark.read.parquet(os.path.join(run, "rejects")).collect()
     assert [(r["offset"], r["reason"]) for r in rejects] == [(2, "not_json")]
+
+
+def test_processing_time_monitor_drains_on_heartbeat(spark, scratch):
+    import datetime as dt
+    import os
+
+    from logpulse.streaming.sources import RECORDS_SCHEMA
+
+    # Made-up input records for the test: two good envelopes (one delivered twice) and a bad one.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    one = b'{"items":[{"timesatmp":"2024-01-01 00:00:01.5","host":"h1","level":"ERROR","text":"a"}]}'
+    two = b'{"items":[{"host":"h2","level":"INFO"},{"host":"h1","level":"ERROR"}]}'
+    rows = [(b"k1", one, "applogs.main", 0, 1, t0, 0), (b"k1", one, "applogs.main", 0, 1, t0, 0),
+            (b"k2", two, "applogs.main", 0, 2, t0, 0), (b"k3", b"oops", "applogs.main", 0, 3, t0, 0)]
+    spark.createDataFrame(rows, RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "log_records.parquet"))
+    out = runs.processing_time_stream_monitor(spark, scratch, window_s=4, slide_s=2, threshold=0.1)
+    metrics = [r for r in out.collect() if r["sink"] == "metrics"]
+    counts = {}
+    for r in metrics:
+        key = json.loads(bytes(r["key"]))
+        counts[(key["host"], key["level"])] = counts.get((key["host"], key["level"]), 0) + json.loads(bytes(r["value"]))["count"]
+    # Every item lands in window / slide = 2 processing-time windows, all of them emitted after input stopped.
+    assert counts == {("h1", "ERROR"): 4, ("h2", "INFO"): 2}
+    alerts = [r for r in out.collect() if r["sink"] == "alerts"]
+    assert {bytes(r["key"]).decode() for r in alerts} == {"h1"}
