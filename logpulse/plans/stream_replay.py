@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from logpulse.functions.codecs import double_to_bytes, metric_key, metric_value, utf8
 from logpulse.functions.columns import is_error, per_second_rate
 from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros
-from logpulse.operators.metrics import alerts_from_metrics
 from logpulse.operators.replay import Replay
 from logpulse.plans.archive_items import timed_items, trusted
 from logpulse.plans.topics import checked_records, flatten_items
@@ -69,18 +68,18 @@ def late_items_report(spark: SparkSession, folder: str, window_s: int = 60, slid
 def sink_records(metrics: DataFrame, threshold: float) -> DataFrame:
     """Metric rows -> both sinks' records: ``sink, window_start, window_end, key, value``.
 
-    Alerts are derived from the same metric rows (ERROR rows over the threshold).
+    Alerts are derived from the same metric rows (an ERROR row over the
+    threshold).  Each metric row emits its metrics record and, when it alerts,
+    its alert record, in one pass: the windowed metrics are computed once.
     """
-    metric_rows = metrics.select(
-        F.lit("metrics").alias("sink"), "window_start", "window_end",
-        metric_key().alias("key"), metric_value().alias("value"),
-    )
-    alerts = alerts_from_metrics(metrics, threshold)
-    alert_rows = alerts.select(
-        F.lit("alerts").alias("sink"), "window_start", "window_end",
-        utf8("host").alias("key"), double_to_bytes("error_rate").alias("value"),
-    )
-    return metric_rows.unionByName(alert_rows)
+    if metrics.isStreaming:
+        raise ValueError("sink_records needs a bounded frame; on a stream call it inside foreachBatch")
+    metric_rec = F.struct(F.lit("metrics").alias("sink"), metric_key().alias("key"), metric_value().alias("value"))
+    alerting = is_error("level") & (F.col("count") >= 1) & (F.col("rate") > F.lit(float(threshold)))
+    alert_rec = F.struct(F.lit("alerts").alias("sink"), utf8("host").alias("key"), double_to_bytes("rate").alias("value"))
+    records = F.array_compact(F.array(metric_rec, F.when(alerting, alert_rec)))
+    out = metrics.select("window_start", "window_end", F.explode(records).alias("_r"))
+    return out.select("_r.sink", "window_start", "window_end", "_r.key", "_r.value")
 
 
 def stream_monitor_archive(

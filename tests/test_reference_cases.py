@@ -101,3 +101,18 @@ def test_long_slides_do_not_overflow(spark):
     assert len(rows) == 6
     direct = windowed_log_metrics(df, "ts", 3600, 600, plan="direct")
     assert {tuple(r) for r in rows} == {tuple(r) for r in direct.collect()}
+
+
+def test_alerts_from_metrics_picks_error_rows_and_refuses_streams(spark, scratch):
+    from logpulse.operators.metrics import alerts_from_metrics
+
+    schema = "window_start timestamp, window_end timestamp, host string, level string, count bigint, rate double"
+    w = (T0, T0 + dt.timedelta(seconds=60))
+    rows = [(*w, "h1", "ERROR", 61, 61 * 1000.0 / 60000), (*w, "h2", "ERROR", 60, 1.0), (*w, "h3", "WARN", 90, 1.5)]
+    got = alerts_from_metrics(spark.createDataFrame(rows, schema), 1.0).collect()
+    assert [(r["host"], r["error_rate"]) for r in got] == [("h1", 1.0166666666666666)]
+    stream = spark.readStream.format("rate").load().selectExpr(
+        "timestamp AS window_start", "timestamp AS window_end", "'h' AS host", "'ERROR' AS level", "value AS count", "1.0 AS rate"
+    )
+    with pytest.raises(ValueError):
+        alerts_from_metrics(stream, 1.0)
