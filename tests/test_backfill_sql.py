@@ -26,3 +26,11 @@ def test_matches_reference_sql(spark, data_root, copy, name):
     df = getattr(backfill, name)(spark, folder)
     n = assert_same(df, folder, reference_sql(name))
     assert n > 0
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_metric_records_match_reference_sql_as_parsed_json(spark, data_root, copy):
+    folder = os.path.join(data_root, copy)
+    df = backfill.backfill_metric_records(spark, folder)
+    n = assert_same(df, folder, reference_sql("backfill_metric_records"), json_cols=("key", "value"))
+    assert n > 0
