@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logpulse.llm import bpe, phrases, simhash
+from logpulse.llm import bpe, neighbours, phrases, quality, simhash, token_counts
 from logpulse.sources.tables import read_table
 
 
@@ -56,3 +56,27 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         phrases.contaminated().alias("contaminated"),
         F.size("near").cast("long").alias("n_near_items"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count and how its lines share it."""
+    docs = read_table(spark, sf_dir, "documents")
+    return token_counts.count_tokens(docs, F.split("text", "\n"), bpe.read_ranks(ranks_path()))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from the labelled documents outside the held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = quality.score(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
+    return scored.select(
+        "doc_id",
+        (~quality.learnable()).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.LEAST_SCORE).cast("int").alias("predicted"),
+    )
