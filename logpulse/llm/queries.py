@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logpulse.llm import bpe, neighbours, phrases, quality, simhash, token_counts
+from logpulse.llm import bpe, lines, neighbours, phrases, pseudonyms, quality, secrets, simhash, token_counts
 from logpulse.sources.tables import read_table
 
 
@@ -80,3 +80,33 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.LEAST_SCORE).cast("int").alias("predicted"),
     )
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of lines, and which of them repeat an earlier line of the corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    found = counted.join(lines.repeated_lines(docs), "doc_id", "left")
+    repeats = F.coalesce("repeats", F.array().cast("array<int>"))
+    return found.select("doc_id", "n_lines", F.size(repeats).cast("long").alias("n_repeats"), repeats.alias("repeats"))
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in ``PSEUDONYM_KEY``."""
+    key = os.environ.get("PSEUDONYM_KEY", "logpulse")
+    return pseudonyms.pseudonymised(read_table(spark, sf_dir, "documents"), key).select("doc_id", "text", "replaced")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets, and how many of them look live."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
+    number = {kind: (F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long") for kind in secrets.BASE_KINDS}
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[n.alias(f"n_{kind}") for kind, n in number.items()],
+        sha256(secrets.listed(base)).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+        F.filter("spans", lambda s: s["live"]).alias("live"),
+    )
