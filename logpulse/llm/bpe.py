@@ -27,10 +27,10 @@ from logpulse.llm.storage import stored
 # Where the vocabulary files' publisher splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens after which a block is closed: about 25 MB of text, 100 MB of memory while it is built.
-BLOCK_WORDS = 4_000_000
+# Pre-tokens after which a block is closed: about 35 MB of text, 150 MB of memory while it is built.
+BLOCK_WORDS = 6_000_000
 # Tokens handed to Spark in one Arrow batch.
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 500_000
 # No UTF-8 text contains this byte.
 WORD_END = b"\xff"
 
@@ -59,19 +59,19 @@ class _Block:
         codes = np.concatenate(self.codes)
         counts = np.bincount(codes, minlength=len(self.numbers))
         order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress well
-        rank = np.empty(len(order), np.int64)
+        rank = np.empty(len(order), "<u4")
         rank[order] = np.arange(len(order))
         words = np.array([w.encode() for w in self.numbers], dtype=object)[order]
         bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int32, len(words))
         by_bucket = np.argsort(bucket, kind="stable")
         parts = np.split(words[by_bucket], np.searchsorted(bucket[by_bucket], np.arange(1, buckets)))
         compress = zstandard.ZstdCompressor(level=3).compress
-        planes = rank[codes].astype("<u4").view(np.uint8).reshape(-1, 4).T
+        planes = rank[codes].view(np.uint8).reshape(-1, 4).T
         row = {
             "block": number,
             "keys": self.keys,
             "sizes": [len(c) for c in self.codes],
-            "places": compress(planes.tobytes()),
+            "places": zstandard.compress(planes.tobytes(), 9),
             "buckets": compress(bucket.astype("<u4").tobytes()),
             "words": [{"bucket": i, "words": compress(WORD_END.join(p))} for i, p in enumerate(parts) if len(p)],
         }
@@ -188,7 +188,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     their spelling in a text is ordinary text.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), buckets, block_words))
     words = blocks.select("block", F.inline("words")).repartition("bucket").sortWithinPartitions("bucket")
     encoded = _encode_words(words, spark.sparkContext.broadcast(ranks))
