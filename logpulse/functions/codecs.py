@@ -56,9 +56,9 @@ def bytes_to_double(col) -> Column:
 
 
 # Settings text: integers are an optional sign and digits; numbers may have a fraction and exponent.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_space(col) -> Column:

@@ -24,6 +24,18 @@ ENVELOPE_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(ITEM_SCHEMA))
 BAD_REASONS = ("null_value", "not_json", "items_missing", "items_not_array", "null_item")
 
 
+def with_json(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``, the one JSON value that ``text`` holds, as a VARIANT; null if it isn't exactly one.
+
+    The parser ignores what follows a value.  So the text is parsed as the first element of an array whose
+    second element is the text's hash: anything after the first value would stand where the hash should.
+    """
+    mark = F.xxhash64(text)
+    framed = df.withColumn(out, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    whole = (F.try_variant_get(out, "$[1]", "bigint") == mark) & F.variant_get(out, "$[2]", "variant").isNull()
+    return framed.withColumn(out, F.when(whole, F.variant_get(out, "$[0]", "variant")))
+
+
 def _starts_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
@@ -66,7 +78,7 @@ def with_envelope(df: DataFrame, value: str = "value", out: str = "_env") -> Dat
     The parse is its own projected column: the optimizer does not copy an
     expensive expression into each of the checks that read it.
     """
-    parsed = df.withColumn("_parsed", F.try_parse_json(F.col(value).cast("string")))
+    parsed = with_json(df, F.col(value).cast("string"), "_parsed")
     return parsed.withColumn(out, envelope_from_parsed(F.col(value), F.col("_parsed"))).drop("_parsed")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.columns import as_col
 
 # Accepted wire form: yyyy-MM-dd HH:mm:ss.f with 1 to 6 fraction digits.
-WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
 
 MICROS_PER_SECOND = 1_000_000
 HOUR_MICROS = 3_600 * MICROS_PER_SECOND
@@ -35,7 +35,8 @@ def parse_wire_time(col) -> Column:
 
 def utc_wall_clock(ts) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ (session-zone independent)."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), as_col(ts).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=(epoch_micros(ts) / F.lit(MICROS_PER_SECOND).cast("decimal(18,0)")).cast("decimal(18,6)"))
 
 
 def format_wire_time(ts) -> Column:

@@ -17,12 +17,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.columns import is_error, per_second_rate
+from logpulse.functions.columns import ERROR_LEVEL, is_error, per_second_rate
 from logpulse.operators.windows import window_sums
 
 METRIC_KEYS = ("host", "level")
 
 
+def errors_first(items: DataFrame) -> DataFrame:
+    """Only the ERROR items of a bounded frame, by a filter that reaches the scan; a stream needs all its rows."""
+    return items if items.isStreaming else items.where(F.col("level") == ERROR_LEVEL)
+
+
 def log_metrics(items: DataFrame, window_s: int, groups: Sequence[str] = (), keys: Sequence[str] = METRIC_KEYS) -> DataFrame:
     """``*groups, *keys, count, rate`` per group and key of a bounded frame (no window)."""
     cols = [*groups, *keys]
@@ -32,7 +37,7 @@ def log_metrics(items: DataFrame, window_s: int, groups: Sequence[str] = (), key
 
 def error_alerts(items: DataFrame, window_s: int, threshold: float, groups: Sequence[str] = ()) -> DataFrame:
     """``*groups, host, error_rate`` for hosts whose errors per second exceed ``threshold``."""
-    counted = items.groupBy(*groups, "host").agg(F.count_if(is_error("level")).alias("n"))
+    counted = errors_first(items).groupBy(*groups, "host").agg(F.count_if(is_error("level")).alias("n"))
     return _alert_rows(counted, window_s, threshold).select(*groups, "host", "error_rate")
 
 
@@ -64,7 +69,7 @@ def windowed_error_alerts(
     plan: str = "auto",
 ) -> DataFrame:
     """``window_start, window_end, host, error_rate`` for windows where a host's error rate exceeds ``threshold``."""
-    counted = window_sums(items, time_col, ["host"], window_s, slide_s, {"n": is_error("level").cast("int")}, plan)
+    counted = window_sums(errors_first(items), time_col, ["host"], window_s, slide_s, {"n": is_error("level").cast("int")}, plan)
     return _alert_rows(counted, window_s, threshold).select("window_start", "window_end", "host", "error_rate")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.columns import is_error, per_second_rate
 from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros, floor_time
 from logpulse.operators.joins import join_null_safe
+from logpulse.operators.metrics import errors_first
 from logpulse.operators.windows import window_sums
 from logpulse.plans.archive_items import timed_items
 
@@ -66,31 +67,23 @@ def adaptive_alert_thresholds(
     uses a forecast of zero, so only ``min_errors`` applies.  Output:
     ``window_start, window_end, host, errors, expected, threshold, error_rate``.
     """
-    items = timed_items(spark, folder)
+    items = errors_first(timed_items(spark, folder))
     errors = window_sums(items, "t", ["host"], window_s, slide_s, {"errors": is_error().cast("int")})
     errors = errors.where(F.col("errors") >= 1)
     hourly = items.where(is_error()).groupBy("host", floor_time("t", HOUR_S).alias("hour")).agg(
         F.count_if(F.col("t").isNotNull()).alias("_n")
     ).where(F.col("_n") >= 1)
-    order = Window.partitionBy("host").orderBy("hour")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    first_hour = F.min("hour").over(Window.partitionBy("host"))
-    hours_before = (epoch_micros("hour") - epoch_micros(first_hour)) / F.lit(HOUR_S * MICROS_PER_SECOND)
-    baseline = hourly.withColumn("_prior", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
-        "_hours", hours_before
-    )
-    per_window = F.lit(window_s / HOUR_S)
-    baseline = baseline.select(
-        "host",
-        "hour",
-        F.when(F.col("_hours") > 0, F.col("_prior") / F.col("_hours") * per_window).otherwise(F.lit(0.0)).alias("expected"),
-    )
-    # A window is compared with the forecast of the hour its start falls in; hours without their
-    # own errors reuse the latest earlier forecast of the host.
+    # Every hour in which a window starts gets a forecast, also hours without errors of their own.
     keyed = errors.withColumn("hour", floor_time("window_start", HOUR_S))
-    joined = join_null_safe(keyed, baseline, ["host", "hour"], "left")
-    latest = Window.partitionBy("host").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    joined = joined.withColumn("expected", F.coalesce(F.last("expected", ignorenulls=True).over(latest), F.lit(0.0)))
+    asked = keyed.select("host", "hour", F.lit(0).cast("bigint").alias("_n"))
+    hourly = hourly.union(asked).groupBy("host", "hour").agg(F.sum("_n").alias("_n"))
+    host = Window.partitionBy("host")
+    prior = F.sum("_n").over(host.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    first_hour = F.min(F.when(F.col("_n") > 0, F.col("hour"))).over(host)
+    hours = (epoch_micros("hour") - epoch_micros(first_hour)) / F.lit(HOUR_S * MICROS_PER_SECOND)
+    baseline = hourly.withColumn("_prior", prior).withColumn("_hours", hours)
+    expected = F.when(F.col("_hours") > 0, F.col("_prior") / F.col("_hours") * F.lit(window_s / HOUR_S)).otherwise(F.lit(0.0))
+    joined = join_null_safe(keyed, baseline.select("host", "hour", expected.alias("expected")), ["host", "hour"])
     threshold = F.col("expected") + F.lit(float(sigmas)) * F.sqrt(F.col("expected"))
     out = joined.withColumn("threshold", threshold)
     out = out.where((F.col("errors") > F.col("threshold")) & (F.col("errors") >= min_errors))

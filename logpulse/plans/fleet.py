@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.codecs import parse_decimal_setting, parse_integer_setting
 from logpulse.functions.columns import is_error, per_second_rate
-from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros
+from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros, floor_time
 from logpulse.operators.sizing import broadcast_if_small
 from logpulse.plans.topics import checked_records, flatten_items
 from logpulse.sources.files import write_run_folder
@@ -74,9 +74,12 @@ def runnable_monitors(spark: SparkSession, folder: str, need_threshold: bool) ->
 
 
 def monitored_items(spark: SparkSession, folder: str, need_threshold: bool) -> DataFrame:
-    """Items with event time of every input topic, one copy per monitor reading that topic."""
+    """Item counts ``n`` per topic, second, host and level, one copy per monitor reading that topic.
+
+    Windows and slides are whole seconds, so counting before copying loses nothing.
+    """
     items = flatten_items(checked_records(read_records(spark, folder, "log_records")), keep=("topic",))
-    items = items.where(F.col("ts").isNotNull()).select("topic", "ts", "host", "level")
+    items = items.where(F.col("ts").isNotNull()).groupBy("topic", floor_time("ts", 1).alias("ts"), "host", "level").agg(F.count("*").alias("n"))
     monitors = broadcast_if_small(runnable_monitors(spark, folder, need_threshold))
     return items.join(monitors, "topic")
 
@@ -106,7 +109,7 @@ def fleet_window_sums(items: DataFrame, keys, weights) -> DataFrame:
 def fleet_windowed_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid monitor's windowed metrics over its input topic."""
     items = monitored_items(spark, folder, need_threshold=False)
-    out = fleet_window_sums(items, ["host", "level"], {"count": F.lit(1)})
+    out = fleet_window_sums(items, ["host", "level"], {"count": F.col("n")})
     return out.select(
         "monitor", "window_start", "window_end", "host", "level", "count",
         per_second_rate("count", F.col("window_s")).alias("rate"),
@@ -116,7 +119,7 @@ def fleet_windowed_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid monitor's error-rate alerts over its input topic, each with its own threshold."""
     items = monitored_items(spark, folder, need_threshold=True)
-    out = fleet_window_sums(items, ["host"], {"n": is_error().cast("int")})
+    out = fleet_window_sums(items, ["host"], {"n": F.when(is_error(), F.col("n")).otherwise(0)})
     out = out.withColumn("error_rate", per_second_rate("n", F.col("window_s")))
     out = out.where((F.col("n") >= 1) & (F.col("error_rate") > F.col("threshold")))
     return out.select("monitor", "window_start", "window_end", "host", "error_rate")

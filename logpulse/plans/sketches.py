@@ -11,10 +11,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.columns import is_error
+from logpulse.functions.columns import ERROR_LEVEL
 from logpulse.functions.times import floor_time
 from logpulse.operators.windows import check_window, expand_panes, pane_start, with_window_bounds
 from logpulse.plans.archive_items import timed_items
@@ -28,11 +28,12 @@ def approx_distinct_hosts_per_window(
     """Estimated distinct non-null hosts per sliding window (HLL, relative standard error ~0.8% at k=14)."""
     check_window(window_s, slide_s)
     items = timed_items(spark, folder)
+    # The sketch skips empty strings, so each host gets a letter before it.
     # Rows without time or host are counted out after aggregating, not filtered first, so the
     # event-time parse is not copied into a pushed-down filter.
     kept = F.col("t").isNotNull() & F.col("host").isNotNull()
     panes = items.groupBy(pane_start("t", slide_s).alias("pane_us")).agg(
-        F.hll_sketch_agg(F.when(kept, F.col("host")), lg_config_k).alias("_sk"), F.count_if(kept).alias("_rows")
+        F.hll_sketch_agg(F.when(kept, F.concat(F.lit("h"), "host")), lg_config_k).alias("_sk"), F.count_if(kept).alias("_rows")
     ).where(F.col("_rows") > 0)
     windows = expand_panes(panes, "pane_us", window_s, slide_s)
     merged = windows.groupBy("window_start_us").agg(F.hll_union_agg("_sk").alias("_sk"))
@@ -42,12 +43,12 @@ def approx_distinct_hosts_per_window(
 
 def heavy_hitter_hosts(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataFrame:
     """Per event-time hour, hosts sending at least ``min_share`` of the hour's ERROR items, with their counts."""
-    errors = timed_items(spark, folder).where(is_error())
+    errors = timed_items(spark, folder).where(F.col("level") == ERROR_LEVEL)
     per_host = errors.groupBy(floor_time("t", HOUR_S).alias("hour"), "host").agg(
         F.count_if(F.col("t").isNotNull()).alias("errors_estimate")
     ).where(F.col("errors_estimate") >= 1)
-    hour_total = F.sum("errors_estimate").over(Window.partitionBy("hour"))
-    shares = per_host.withColumn("_total", hour_total)
+    totals = per_host.groupBy("hour").agg(F.sum("errors_estimate").alias("_total"))
+    shares = per_host.join(totals, "hour")
     return shares.where(F.col("errors_estimate") >= F.lit(min_share) * F.col("_total")).select(
         "hour", "host", "errors_estimate"
     )

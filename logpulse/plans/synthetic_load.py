@@ -1,4 +1,4 @@
-"""A synthetic input load the size of the captured input topics, for loading a monitor."""
+"""A synthetic input load for a monitor, as large as the host registry calls for."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.sources.synthetic import DEFAULT_START, generate_records
-from logpulse.sources.tables import read_hosts, read_table
+from logpulse.sources.tables import read_hosts
+
+ENVELOPES_PER_HOST = 50
 
 
 def generate_synthetic_records(
@@ -18,7 +20,8 @@ def generate_synthetic_records(
     start: dt.datetime = DEFAULT_START,
     envelopes: int | None = None,
 ) -> DataFrame:
-    """Seeded envelopes with hosts drawn from the registry; by default as many as the capture holds records."""
+    """Seeded envelopes with hosts drawn from the registry; by default ``ENVELOPES_PER_HOST`` for each of its rows."""
+    hosts = read_hosts(spark, folder)
     if envelopes is None:
-        envelopes = read_table(spark, folder, "log_records").count()
-    return generate_records(spark, read_hosts(spark, folder), envelopes, seed=seed, level=level, start=start)
+        envelopes = ENVELOPES_PER_HOST * hosts.count()
+    return generate_records(spark, hosts, envelopes, seed=seed, level=level, start=start)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.codecs import bytes_to_double, parse_decimal_setting, parse_integer_setting, utf8
-from logpulse.functions.envelopes import envelope_json, with_envelope
+from logpulse.functions.envelopes import envelope_json, with_envelope, with_json
 from logpulse.functions.times import floor_time, parse_wire_time, utc_date
 from logpulse.operators.sizing import broadcast_if_small
 from logpulse.sources.files import write_run_folder
@@ -116,16 +116,13 @@ def pack_envelopes(items: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Items -> keyed envelope records ``key, value, n_items``: the inverse of decode and flatten.
 
     Items sharing a non-null ``key`` form one envelope, sorted by ``order``
-    (nulls first); an item with a null key is an envelope alone.  Envelopes hold
+    (nulls first); each row with a null key is an envelope alone.  Envelopes hold
     a handful of items, so collecting one envelope's items is bounded.
     """
-    lone = F.col(key).isNull()
-    group = F.when(lone, F.to_json(F.struct(*items.columns))).otherwise(F.col(key))
-    item = F.struct("timesatmp", "host", "level", "text")
-    packed = items.groupBy(lone.alias("_lone"), group.alias("_group")).agg(
-        F.first(key, ignorenulls=True).alias("_key"),
-        F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("o"), item.alias("i")))).alias("_items"),
-    )
+    item = F.struct(F.struct(*order).alias("o"), F.struct("timesatmp", "host", "level", "text").alias("i"))
+    keyed = items.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+    packed = keyed.agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    packed = packed.union(items.where(F.col(key).isNull()).select(F.col(key), F.array(item)))
     return packed.select(
         utf8("_key").alias("key"),
         utf8(envelope_json(F.transform("_items", lambda x: x["i"]))).alias("value"),
@@ -233,7 +230,7 @@ def decoded_metrics(records: DataFrame) -> DataFrame:
     """Metric records with ``host, level, count, rate, status`` read from their JSON key and value."""
     key_text = F.col("key").cast("string")
     value_text = F.col("value").cast("string")
-    records = records.withColumn("_k", F.try_parse_json(key_text)).withColumn("_vj", F.try_parse_json(value_text))
+    records = with_json(with_json(records, key_text, "_k"), value_text, "_vj")
     k = F.col("_k")
     v = F.col("_vj")
     key_ok = (

@@ -4,27 +4,26 @@ Each envelope gets 1 to 9 items (uniform) with hosts drawn uniformly from the
 host registry, levels drawn uniformly from the five proper levels (or one fixed
 level, not validated), a UUID as text and a UUID record key.  Every draw is a
 hash of (seed, envelope id, item position, purpose), so the rows do not depend
-on partitioning, task order or cluster size.  The work is one narrow stage with
-no join and no shuffle: the registry's sorted host list (a small dimension,
-size-checked) becomes a literal array, and items are built with array
-functions inside each envelope row.
+on partitioning, task order or cluster size.  Hosts are numbered by hash bucket and
+name, and each item joins the host whose number it drew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.codecs import utf8
 from logpulse.functions.columns import LOG_LEVELS
 from logpulse.functions.envelopes import envelope_json
 from logpulse.functions.times import MICROS_PER_SECOND, format_wire_time
+from logpulse.operators.sizing import broadcast_if_small
 
 MAX_ITEMS = 9
-# Largest registry whose host list is embedded in the generator's plan.
-MAX_HOSTS = 100_000
+# Groups in which hosts are numbered.
+HOST_BUCKETS = 1024
 DEFAULT_START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
@@ -59,14 +58,10 @@ def generate_records(
     Envelope ``i`` is stamped ``start + i * spacing_ms`` plus a drawn jitter below
     ``spacing_ms``; its items follow one millisecond apart.
     """
-    registry = hosts.select("host").where(F.col("host").isNotNull()).distinct()
+    registry = numbered_hosts(hosts)
     n_hosts = registry.count()
     if n_hosts == 0:
         raise ValueError("the host registry is empty")
-    if n_hosts > MAX_HOSTS:
-        raise ValueError(f"{n_hosts} hosts exceed the {MAX_HOSTS} the generator embeds")
-    host_names = sorted(r["host"] for r in registry.collect())
-    host_array = F.array(*[F.lit(h) for h in host_names])
     ids = spark.range(0, envelopes, numPartitions=partitions) if partitions else spark.range(0, envelopes)
     env = ids.withColumnRenamed("id", "envelope_id")
     eid = F.col("envelope_id")
@@ -75,19 +70,31 @@ def generate_records(
     env_us = F.lit(start_us) + eid * F.lit(spacing_ms * 1000) + (draw(seed, eid, "jitter") % spacing_ms) * F.lit(1000)
     levels = F.array(*[F.lit(v) for v in LOG_LEVELS])
 
-    def item(pos: Column) -> Column:
-        host = F.element_at(host_array, (draw(seed, eid, pos, "host") % F.lit(n_hosts) + 1).cast("int"))
-        lvl = F.lit(level) if level is not None else F.element_at(levels, (draw(seed, eid, pos, "level") % 5 + 1).cast("int"))
-        ts = F.timestamp_micros(env_us + pos.cast("bigint") * F.lit(1000))
-        return F.struct(
-            format_wire_time(ts).alias("timesatmp"), host.alias("host"), lvl.alias("level"),
-            uuid4_text(seed, eid, pos, "text").alias("text"),
-        )
-
-    items = F.transform(F.sequence(F.lit(0), n_items - 1), item)
-    return env.select(
+    pos = F.col("position")
+    lvl = F.lit(level) if level is not None else F.element_at(levels, (draw(seed, eid, pos, "level") % 5 + 1).cast("int"))
+    items = env.select("envelope_id", F.explode(F.sequence(F.lit(0), n_items - 1)).alias("position")).select(
+        "envelope_id",
+        "position",
+        (draw(seed, eid, pos, "host") % F.lit(n_hosts)).alias("number"),
+        format_wire_time(F.timestamp_micros(env_us + pos.cast("bigint") * F.lit(1000))).alias("timesatmp"),
+        lvl.alias("level"),
+        uuid4_text(seed, eid, pos, "text").alias("text"),
+    )
+    item = F.struct("position", F.struct("timesatmp", "host", "level", "text").alias("item"))
+    packed = items.join(broadcast_if_small(registry, rows=n_hosts), "number").groupBy("envelope_id").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    return packed.select(
         "envelope_id",
         utf8(uuid4_text(seed, eid, "key")).alias("key"),
-        utf8(envelope_json(items)).alias("value"),
-        n_items.alias("n_items"),
+        utf8(envelope_json(F.transform("items", lambda x: x["item"]))).alias("value"),
+        F.size("items").alias("n_items"),
     )
+
+
+def numbered_hosts(hosts: DataFrame) -> DataFrame:
+    """``number`` (0, 1, 2, …) and ``host`` of each distinct non-null host, the same for any partitioning."""
+    names = hosts.select("host").where(F.col("host").isNotNull()).distinct()
+    names = names.withColumn("bucket", F.pmod(F.xxhash64("host"), F.lit(HOST_BUCKETS)))
+    sizes = names.groupBy("bucket").count()
+    before = sizes.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("before"))
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy("host"))
+    return names.withColumn("nth", nth).join(before, "bucket").select((F.col("before") + F.col("nth") - 1).alias("number"), "host")

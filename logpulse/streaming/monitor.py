@@ -70,17 +70,18 @@ def processing_time_items(items: DataFrame, heartbeat: DataFrame | None) -> Data
     return stamped.unionByName(beats)
 
 
-def watermarked(items: DataFrame, lateness_s: int, dedupe_keys=None) -> DataFrame:
-    """The one event-time watermark of a monitoring query; optionally drop copies of an item within it.
+def windowed_items(items: DataFrame, window_s: int, slide_s: int, lateness_s: int, dedupe_keys=None) -> DataFrame:
+    """Items once for each window ``w`` that holds them, under the one watermark of a monitoring query.
 
-    Copies (same ``dedupe_keys``, for example topic, partition, offset and
-    position of a record delivered twice) are dropped while the watermark has
-    not passed them, which keeps the dedupe state bounded.
+    Copies of an item (same ``dedupe_keys``, for example topic, partition, offset and position of a record
+    delivered twice) count once in each window.  They are dropped after windowing, so a late item is still
+    counted in those of its windows that are open, and their ids are forgotten when the window closes.
     """
-    marked = items.withWatermark("t", f"{int(lateness_s)} seconds")
-    if dedupe_keys:
-        marked = marked.dropDuplicatesWithinWatermark(list(dedupe_keys))
-    return marked
+    check_window(window_s, slide_s)
+    window = F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w")
+    kept = [c for c in items.columns if c != "t"]
+    marked = items.withWatermark("t", f"{int(lateness_s)} seconds").select(window, *kept)
+    return marked.dropDuplicates(["w", *dedupe_keys]) if dedupe_keys else marked
 
 
 def windowed_stream_metrics(
@@ -88,16 +89,11 @@ def windowed_stream_metrics(
 ) -> DataFrame:
     """Append-mode windowed metrics: one row per closed window, host and level.
 
-    The error count sits in the same aggregate (``count_if``), so no level filter
-    runs below the watermark: every row advances it.
+    No level filter runs below the watermark: every row advances it.
     """
-    check_window(window_s, slide_s)
     weight = F.col("_w") if "_w" in items.columns else F.lit(1)
-    marked = watermarked(items.withColumn("_w", weight), lateness_s, dedupe_keys)
-    agg = (
-        marked.groupBy(F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "host", "level")
-        .agg(F.sum("_w").alias("count"))
-    )
+    windowed = windowed_items(items.withColumn("_w", weight), window_s, slide_s, lateness_s, dedupe_keys)
+    agg = windowed.groupBy("w", "host", "level").agg(F.sum("_w").alias("count"))
     out = agg.where(F.col("count") > 0).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "host", "level", "count"
     )
@@ -108,12 +104,8 @@ def windowed_stream_alerts(
     items: DataFrame, window_s: int, slide_s: int, lateness_s: int, threshold: float, dedupe_keys=None
 ) -> DataFrame:
     """Append-mode error-rate alerts per closed window and host (``count_if`` keeps the watermark moving)."""
-    check_window(window_s, slide_s)
-    agg = (
-        watermarked(items, lateness_s, dedupe_keys)
-        .groupBy(F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "host")
-        .agg(F.count_if(is_error()).alias("n"))
-    )
+    windowed = windowed_items(items, window_s, slide_s, lateness_s, dedupe_keys)
+    agg = windowed.groupBy("w", "host").agg(F.count_if(is_error()).alias("n"))
     rated = agg.where(F.col("n") >= 1).withColumn("error_rate", per_second_rate("n", window_s))
     return rated.where(F.col("error_rate") > F.lit(float(threshold))).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "host", "error_rate"

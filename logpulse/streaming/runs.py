@@ -8,6 +8,7 @@ Kafka topic would be read through the Kafka source.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import time
 import uuid
@@ -20,7 +21,7 @@ from logpulse.sources.tables import read_monitors
 from logpulse.streaming.fleet import start_fleet
 from logpulse.streaming.ingest import start_ingest
 from logpulse.streaming.monitor import PROCESSING_TIME, RECORD_ITEM_ID, FileSinks, record_items, start_monitor
-from logpulse.streaming.sources import RECORDS_SCHEMA, heartbeat, replay_table
+from logpulse.streaming.sources import RECORDS_SCHEMA, heartbeat, is_directory, replay_table
 
 SINK_COLUMNS = "sink string, window_start timestamp, window_end timestamp, key binary, value binary"
 
@@ -50,11 +51,9 @@ def read_sinks(spark: SparkSession, path: str) -> DataFrame:
     """Both sinks' records of a monitor run: ``sink, window_start, window_end, key, value``."""
     parts = []
     for sink in ("metrics", "alerts"):
-        try:
-            df = spark.read.parquet(f"{path}/{sink}")
-        except Exception:  # a sink that received no batch has no folder
+        if not is_directory(spark, f"{path}/{sink}"):  # it received no batch
             continue
-        parts.append(df.select(F.lit(sink).alias("sink"), "window_start", "window_end", "key", "value"))
+        parts.append(spark.read.parquet(f"{path}/{sink}").select(F.lit(sink).alias("sink"), "window_start", "window_end", "key", "value"))
     if not parts:
         return spark.createDataFrame([], SINK_COLUMNS)
     out = parts[0]
@@ -63,10 +62,10 @@ def read_sinks(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
-def stream_ingest_log_records(spark: SparkSession, folder: str, duplicate_window_s: int = 3600) -> DataFrame:
+def stream_ingest_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Run the continuous ingest over the captured input topics; return the log table it wrote."""
     run = run_folder(spark, "ingest")
-    query = start_ingest(capture_stream(spark, folder), run, f"{run}/_checkpoint", duplicate_window_s, {"availableNow": True})
+    query = start_ingest(capture_stream(spark, folder), run, f"{run}/_checkpoint", {"availableNow": True})
     query.awaitTermination()
     items = spark.read.parquet(f"{run}/items")
     return items.select("topic", "partition", "offset", "position", "ts", "timesatmp", "host", "level", "text")
@@ -99,13 +98,15 @@ def stream_fleet_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def processing_time_stream_monitor(
-    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0, topic: str = "applogs.main"
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0, topic: str = "applogs.main",
+    patience_s: int = 1800,
 ) -> DataFrame:
     """The live processing-time mode over one input topic: windows by arrival at the job, results every slide.
 
     A ``rate`` source of weight 0 keeps the processing-time watermark moving
-    after the input stops, so the last windows drain; the run stops once every
-    window holding input has closed.  Output depends on the wall clock.
+    after the input stops, so the last windows drain.  The first trigger reads the
+    whole capture; the run stops once the watermark has passed the end of its last
+    window, and fails if that takes over ``patience_s``.  Output depends on the wall clock.
     """
     run = run_folder(spark, "live")
     records = capture_stream(spark, folder).where(F.col("topic") == topic)
@@ -116,16 +117,21 @@ def processing_time_stream_monitor(
         dedupe_keys=RECORD_ITEM_ID,
     )
     try:
-        deadline = time.time() + 600
-        while time.time() < deadline:
+        deadline, closes = time.time() + patience_s, None
+        while True:
             if not query.isActive:
                 raise RuntimeError(f"live monitor stopped: {query.exception()}")
-            progress = query.recentProgress
-            if any(src.get("numInputRows", 0) and "FileStreamSource" in src.get("description", "")
-                   for p in progress for src in p.get("sources", [])):
-                break
+            for p in query.recentProgress:
+                if closes is None and any(src["numInputRows"] and "FileStreamSource" in src["description"] for src in p["sources"]):
+                    closes = _instant(p["timestamp"]) + dt.timedelta(seconds=window_s + slide_s)
+                if closes and "watermark" in p["eventTime"] and _instant(p["eventTime"]["watermark"]) >= closes:
+                    return read_sinks(spark, run)
+            if time.time() > deadline:
+                raise TimeoutError(f"the monitor's last window had not closed after {patience_s} s")
             time.sleep(1)
-        time.sleep(window_s + 3 * slide_s)
     finally:
         query.stop()
-    return read_sinks(spark, run)
+
+
+def _instant(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)

@@ -4,7 +4,9 @@ Kafka needs the ``org.apache.spark:spark-sql-kafka-0-10`` package on the
 cluster; the reader gives the Kafka source layout (``key, value, topic,
 partition, offset, timestamp, timestampType``) that every job here reads.
 Stored captures in that layout, and the log archive, can be replayed through
-Spark's file source, one or more files per trigger.
+Spark's file source.  By default one trigger reads all files there are: the
+watermark rises between triggers, so a limit would make rows late only because
+of the file they are stored in.
 """
 
 from __future__ import annotations
@@ -52,20 +54,22 @@ def read_topic(spark: SparkSession, servers: str, topics: str, starting_offsets:
     return spark.readStream.format("kafka").options(**opts).load()
 
 
-def replay_files(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
-    """Stored Parquet files as a stream, ``files_per_trigger`` files per micro-batch in arrival order."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files_per_trigger))
+def replay_files(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Stored Parquet files as a stream; with ``files_per_trigger``, so many per micro-batch in arrival order."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
-def replay_archive(spark: SparkSession, path: str, files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
+def replay_archive(spark: SparkSession, path: str, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """The log archive as a stream."""
     return replay_files(spark, path, LOG_ITEMS_SCHEMA, files_per_trigger, glob)
 
 
-def replay_capture(spark: SparkSession, path: str, files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
+def replay_capture(spark: SparkSession, path: str, files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """A topic capture in the Kafka source layout as a stream."""
     return replay_files(spark, path, RECORDS_SCHEMA, files_per_trigger, glob)
 
@@ -82,7 +86,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
 
 
-def replay_table(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def replay_table(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored table ``folder/<table>.parquet``, written either as a folder of files or as one file.
 
     The file source needs a folder: a table folder is read as it is, a single

@@ -16,25 +16,17 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_alerts_per_batch(spark):
-    rows = [(1, None, h, lvl) for h, lvl in [("host1", "ERROR"), ("host2", "ERROR"), ("host1", "ERROR"), ("host3", "WARN")]]
-    rows += [(2, None, h, lvl) for h, lvl in [("host2", "ERROR"), ("host3", "TRACE"), ("host3", "INFO"), ("host3", "WARN")]]
-    got = {tuple(r) for r in error_alerts(frame(spark, rows), 3, 0.3, groups=["batch"]).collect()}
-    assert got == {(1, "host1", 2 * 1000.0 / 3000), (1, "host2", 1000.0 / 3000), (2, "host2", 1000.0 / 3000)}
-
-
-def test_metrics_per_batch_group_by_value(spark):
-    hosts = ["host1", "host2", "host3", "host4"]
-    rows = []
-    for batch, (level, n) in enumerate([("TRACE", 10), ("WARN", 5), ("ERROR", 2)], start=1):
-        rows += [(batch, None, hosts[i % 4], level) for i in range(n)]
-    out = log_metrics(frame(spark, rows), 3, groups=["batch"]).collect()
-    assert len(out) == 10
-    assert all(r["rate"] == r["count"] * 1000.0 / 3000 for r in out)
-    sums = {}
-    for r in out:
-        sums[r["level"]] = sums.get(r["level"], 0) + r["count"]
-    assert sums == {"TRACE": 10, "WARN": 5, "ERROR": 2}
+def test_each_batch_alerts_alone(spark):
+    # "gate" reaches the limit only if batches were added up; "pump" is over it in batch 7 only.
+    rows = [(b, None, "gate", "ERROR") for b in (7, 7, 8, 8)] + [(7, None, "pump", "ERROR")] * 5 + [(8, None, "pump", "DEBUG")] * 9
+    got = {tuple(r) for r in error_alerts(frame(spark, rows), 4, 0.5, groups=["batch"]).collect()}
+    assert got == {(7, "pump", 1.25)}
+
+
+def test_metrics_group_by_value(spark):
+    rows = [(b, None, h, lvl) for b in (1, 2) for h in ("gate", None) for lvl in ("INFO", None, "INFO")]
+    got = {tuple(r) for r in log_metrics(frame(spark, rows), 8, groups=["batch"]).collect()}
+    assert got == {(b, h, lvl, n, n / 8) for b in (1, 2) for h in ("gate", None) for lvl, n in (("INFO", 2), (None, 1))}
 
 
 def _errors(spark, n, host="host1", level="ERROR"):

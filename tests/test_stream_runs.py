@@ -1,34 +1,72 @@
 """Streaming runs over the stored captures: ingest equals the batch decode, monitors write both sinks."""
 
+import datetime as dt
 import json
+import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from logpulse.operators.metrics import windowed_log_metrics
 from logpulse.plans import fleet, topics
+from logpulse.sources.tables import read_records
 from logpulse.streaming import runs
+from logpulse.streaming.monitor import record_items, windowed_stream_metrics
+from logpulse.streaming.sources import replay_files
 
 
-def test_stream_ingest_equals_batch_ingest(spark, sf001):
-    streamed = runs.stream_ingest_log_records(spark, sf001)
+@pytest.fixture(scope="module")
+def in_four_files(spark, sf001):
+    """The captured input in four files of mixed times, with the monitors beside it."""
+    folder = tempfile.mkdtemp(prefix="logpulse-test-", dir="/tmp")
+    records = spark.read.parquet(f"{sf001}/log_records.parquet")
+    records.repartition(4, F.xxhash64("offset", "partition")).write.parquet(f"{folder}/log_records.parquet")
+    spark.read.parquet(f"{sf001}/monitors.parquet").write.parquet(f"{folder}/monitors.parquet")
+    return folder
+
+
+def test_stream_ingest_equals_batch_ingest(spark, sf001, in_four_files):
     batch = topics.ingest_log_records(spark, sf001)
-    assert streamed.count() == batch.count() > 0
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-
-
-def test_fleet_monitor_streams(spark, sf001):
-    out = runs.stream_fleet_monitor(spark, sf001)
-    valid = {r["monitor"] for r in fleet.runnable_monitors(spark, sf001, need_threshold=True).collect()}
-    got = {r["monitor"] for r in out.select("monitor").distinct().collect()}
-    assert got and got <= valid
-    batch = fleet.fleet_windowed_metrics(spark, sf001).where(F.col("monitor") == "core-60s")
-    counts = {(r["window_start"], r["host"], r["level"]): r["count"] for r in batch.collect()}
-    streamed = out.where((F.col("monitor") == "core-60s") & (F.col("sink") == "metrics")).collect()
-    assert streamed
-    for r in streamed:
-        key = json.loads(bytes(r["key"]))
-        value = json.loads(bytes(r["value"]))
-        assert value["count"] <= counts[(r["window_start"], key["host"], key["level"])]
-        assert value["rate"] == value["count"] * 1000.0 / 60000
+    for folder in (sf001, in_four_files):
+        streamed = runs.stream_ingest_log_records(spark, folder)
+        assert streamed.count() == batch.count() > 0
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_fleet_monitor_streams(spark, in_four_files):
+    out = runs.stream_fleet_monitor(spark, in_four_files)
+    valid = {r["monitor"] for r in fleet.runnable_monitors(spark, in_four_files, need_threshold=True).collect()}
+    assert {r["monitor"] for r in out.select("monitor").distinct().collect()} == valid
+    records = read_records(spark, in_four_files, "log_records").where(F.col("topic") == "applogs.main")
+    items = record_items(records)
+    closed = items.agg(F.max("t")).first()[0] - dt.timedelta(seconds=10)  # a stream returns no open windows
+    batch = windowed_log_metrics(items, "t", 60, 10).where(F.col("window_end") <= F.lit(closed))
+    counts = {(r["window_start"], r["host"], r["level"]): (r["count"], r["rate"]) for r in batch.collect()}
+    streamed = {}
+    for r in out.where((F.col("monitor") == "core-60s") & (F.col("sink") == "metrics")).collect():
+        key, value = json.loads(bytes(r["key"])), json.loads(bytes(r["value"]))
+        streamed[(r["window_start"], key["host"], key["level"])] = (value["count"], value["rate"])
+    assert streamed == counts
+
+
+def test_late_item_counts_in_its_open_windows_with_and_without_dedupe(spark, scratch):
+    at = lambda s: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    batches = [[("a", at(100))], [("b", at(55)), ("b", at(55)), ("c", at(101))], [("d", at(900))]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "id string, t timestamp").coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        time.sleep(1.1)
+    found = []
+    for dedupe in (None, ["id"]):
+        items = replay_files(spark, f"{scratch}/in/*", T.StructType().add("id", "string").add("t", "timestamp"), files_per_trigger=1)
+        items = items.withColumn("host", F.col("id")).withColumn("level", F.lit("INFO"))
+        name = f"late_{dedupe is not None}"
+        stream = windowed_stream_metrics(items, 60, 10, 10, dedupe).writeStream.format("memory").queryName(name)
+        stream.option("checkpointLocation", f"{scratch}/{name}").trigger(availableNow=True).start().awaitTermination()
+        found.append({(r["window_start"], r["count"]) for r in spark.table(name).where("host = 'b'").collect()})
+    assert len(found[0]) >= 2 and {c for _, c in found[0]} == {2}
+    assert found[1] == {(w, 1) for w, _ in found[0]}
 
 
 def test_topic_monitor_quarantines_and_publishes(spark, sf001, scratch):
@@ -77,7 +115,8 @@ def test_ingest_restart_writes_each_record_once(spark, scratch):
     spark.createDataFrame([rec(1), rec(2, b"not json")], RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
     run, ckpt = os.path.join(scratch, "run"), os.path.join(scratch, "ckpt")
     start_ingest(replay_capture(spark, src + "/*"), run, ckpt, trigger={"availableNow": True}).awaitTermination()
-    spark.createDataFrame([rec(1), rec(3)], RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
+    behind = rec(3)[:5] + (t0 - dt.timedelta(hours=2), 0)
+    spark.createDataFrame([rec(1), behind], RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
     start_ingest(replay_capture(spark, src + "/*"), run, ckpt, trigger={"availableNow": True}).awaitTermination()
     items = spark.read.parquet(os.path.join(run, "items")).collect()
     assert sorted((r["offset"], r["position"]) for r in items) == [(1, 0), (1, 1), (3, 0), (3, 1)]

@@ -29,7 +29,7 @@ def _decode(rows, sink):
 
 
 def _stream_monitor(spark, folder, run, ckpt):
-    items = event_time_items(replay_archive(spark, os.path.join(folder, "batches")))
+    items = event_time_items(replay_archive(spark, os.path.join(folder, "batches"), files_per_trigger=1))
     q = start_monitor(items, FileSinks(run), ckpt, 60, 10, THRESHOLD, lateness_s=10, trigger={"availableNow": True})
     q.awaitTermination()
 
@@ -77,7 +77,7 @@ def test_monitor_restart_neither_loses_nor_repeats(spark, scratch):
 
 def test_status_upsert_stream_equals_replay(spark, scratch):
     write_archive(spark, scratch)
-    items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches")))
+    items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches"), files_per_trigger=1))
     table, ckpt = os.path.join(scratch, "status"), os.path.join(scratch, "ckpt")
     q = start_status_upsert(items, table, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
@@ -111,7 +111,7 @@ def test_alert_stream_counts_every_row_toward_the_watermark(spark, scratch):
     from logpulse.streaming.monitor import windowed_stream_alerts
 
     write_archive(spark, scratch)
-    items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches")))
+    items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches"), files_per_trigger=1))
     alerts = windowed_stream_alerts(items, 60, 10, 10, THRESHOLD)
     q = (alerts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(scratch, "alerts"))
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
