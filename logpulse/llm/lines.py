@@ -8,7 +8,7 @@ usual table as bits.  All steps are column functions, joins and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.storage import stored
@@ -25,34 +25,35 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     ``a`` that is ``d - edits`` characters longer.  A step updates all diagonals of the band at once.
     """
     band = (1 << 2 * edits + 1) - 1
-    same = " | ".join(f"IF(get(x, j + {d - edits}) <=> y[j], {1 << d}, 0)" for d in range(2 * edits + 1))
-    names = [f"r{e}" for e in range(edits + 1)]
-    start = ", ".join(f"'{r}', {sum(1 << edits + i for i in range(e + 1)) & band}" for e, r in enumerate(names))
-    # Each level is a nested lambda, so that the level below is computed once.
-    body = f"named_struct({', '.join(f"'{r}', n.{r}" for r in names)})"
-    step = f"transform(array(named_struct('m', {same})), n -> named_struct('m', n.m, 'r0', s.r0 & n.m))"
+    same = " + ".join(f"IF(get(t.x, j + {d - edits}) <=> c, {1 << d}, 0)" for d in range(2 * edits + 1))
+    start = ", ".join(f"'r{e}', {sum(1 << edits + i for i in range(e + 1))}" for e in range(edits + 1))
+    new = ["s.r0 & m"]
     for e in range(1, edits + 1):
-        kept = ", ".join(f"'r{i}', n.r{i}" for i in range(e))
-        level = f"((s.r{e} & n.m) | s.r{e - 1} | shiftright(s.r{e - 1}, 1) | shiftleft(n.r{e - 1}, 1)) & {band}"
-        step = f"transform({step}, n -> named_struct('m', n.m, {kept}, 'r{e}', {level}))"
-    step = f"transform({step}, n -> {body})[0]"
+        new.append(f"((s.r{e} & m) | s.r{e - 1} | shiftright(s.r{e - 1}, 1) | shiftleft({new[-1]}, 1)) & {band}")
+    step = ", ".join(f"'r{e}', {bits}" for e, bits in enumerate(new))
+    shift = f"length({a}) - length({b}) + {edits}"
     return F.expr(
-        f"""abs(length({a}) - length({b})) <= {edits} AND element_at(transform(array(named_struct('x', split({a}, ''), 'y', split({b}, ''))), t ->
-        (shiftright(aggregate(sequence(0, length({b})), named_struct({start}), (s, j) -> IF(j = length({b}), s,
-            {step.replace("get(x,", "get(t.x,").replace("y[j]", "t.y[j]")})).r{edits}, length({a}) - length({b}) + {edits}) & 1) = 1), 1)"""
+        f"""{shift} BETWEEN 0 AND {2 * edits} AND (length({b}) = 0 OR transform(
+            array(named_struct('x', split({a}, ''), 'y', split({b}, ''))),
+            t -> shiftright(aggregate(transform(t.y, (c, j) -> {same}), named_struct({start}), (s, m) -> named_struct({step})).r{edits}, {shift}) & 1
+        )[0] = 1)"""
     )
 
 
 def _segment(length: Column, nth: int, parts: int) -> tuple[Column, Column]:
     """Where segment ``nth`` of a line of ``length`` characters begins (from 0), and how long it is."""
-    short, longer = F.floor(length / parts), length % parts
+    longer = length % parts
+    short = ((length - longer) / parts).cast("int")
     begin = nth * short + F.greatest(F.lit(0), longer - (parts - nth))
     return begin, short + (F.lit(nth) >= parts - longer).cast("int")
 
 
-def signatures(line: str = "line", edits: int = EDITS) -> Column:
-    """Hashes by which a line meets every line within ``edits`` edits: its own segments and those it asks for."""
-    parts, text, size = edits + 1, F.col(line), F.length(line)
+def signatures(line: str = "line", size: str = "size", edits: int = EDITS) -> Column:
+    """Hashes by which a line meets every line within ``edits`` edits: its own segments and those it asks for.
+
+    ``size`` is the column of the line's length.  The array has nulls for substrings beyond the line's ends.
+    """
+    parts, text, size = edits + 1, F.col(line), F.col(size)
     out = []
     for shift in range(edits + 1):  # lines that are shorter by so many characters
         other = size - shift
@@ -62,25 +63,25 @@ def signatures(line: str = "line", edits: int = EDITS) -> Column:
             for move in range(max(-nth, shift - (edits - nth)), min(nth, shift + (edits - nth)) + 1):
                 found = F.xxhash64(F.lit(nth), other, F.substring(text, (begin + move + 1).cast("int"), length.cast("int")))
                 out.append(found if move == 0 else F.when((begin + move >= 0) & (begin + move + length <= size), found))
-    return F.array_compact(F.array_distinct(F.array(*out)))
+    return F.array(*out)
 
 
 def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``key``, ``nth`` (from 0), ``line`` (without white space around it) and ``again``: whether the text had it before."""
-    trimmed = F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\r")))
-    rows = docs.select(F.col(key).alias("key"), trimmed.alias("all")).select("key", "all", F.posexplode("all").alias("nth", "line"))
-    return rows.where(F.length("line") >= least_chars).select("key", "nth", "line", (F.array_position("all", F.col("line")) <= F.col("nth")).alias("again"))
+    """``key``, ``nth`` (from 0) and ``line`` (without spaces around it) of the lines that are compared."""
+    rows = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("nth", "line"))
+    return rows.select("key", "nth", F.trim("line").alias("line")).where(F.length("line") >= least_chars)
 
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """The distinct lines that an earlier line of the corpus resembles within ``edits`` edits, without being equal."""
-    named = lines.select(F.xxhash64("line").alias("id"), "line")
-    asked = named.select("id", F.explode(signatures("line", edits)).alias("meeting"))
+    named = lines.select(F.xxhash64("line").alias("id"), "line", F.length("line").alias("size"))
+    asked = named.select("id", F.explode(signatures(edits=edits)).alias("meeting")).where("meeting IS NOT NULL")
     shared = asked.groupBy("meeting").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("meeting")
     partners = asked.join(shared, "meeting", "left_semi").select("id").distinct()
     first = F.min(F.struct("key", "nth")).alias("first")
     few = lines.withColumn("id", F.xxhash64("line")).join(partners, "id", "left_semi").groupBy("line").agg(first)
-    few = stored(few.select("line", "first", F.explode(signatures("line", edits)).alias("meeting")))
+    few = few.select("line", "first", F.length("line").alias("size"))
+    few = stored(few.select("line", "first", F.explode(signatures(edits=edits)).alias("meeting")).where("meeting IS NOT NULL"))
     earlier = few.select(F.col("line").alias("other"), F.col("first").alias("before"), F.col("meeting").alias("met"))
     alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & within_edits("line", "other", edits)
     return few.join(earlier, alike, "left_semi").select("line").distinct()
@@ -89,22 +90,23 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The lines of each document that repeat an earlier one: ``key`` and ``repeats``, sorted line numbers from 0.
 
-    Documents come in the order of their keys, lines in the order of the text.  White space around a line
-    doesn't count, and lines under ``least_chars`` characters are left alone.  A line repeats if an earlier
+    Documents come in the order of their keys, lines in the order of the text.  Spaces around a line
+    don't count, and lines under ``least_chars`` characters are left alone.  A line repeats if an earlier
     document, or the same one further up, holds an equal line or one within ``edits`` edits.  Documents
     without such lines, null texts and null keys have no row.  Rows with the same key count as one document.
     """
     lines = numbered_lines(docs.where(F.col(key).isNotNull()), key, text, least_chars)
     code = [F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check")]
-    places = lines.select("key", "nth", "again", *code)
-    known = places.groupBy("id", "check").agg(F.min("key").alias("first"))
+    places = lines.select("key", "nth", *code)
+    known = places.groupBy("id", "check").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     if edits:
         near = near_lines(lines, edits).select(*code, F.lit(True).alias("near"))
         known = known.join(near, ["id", "check"], "left")
     else:
         known = known.withColumn("near", F.lit(None).cast("boolean"))
-    repeats = F.col("again") | (F.col("key") > F.col("first")) | F.coalesce("near", F.lit(False))
-    found = places.join(known, ["id", "check"]).where(repeats)
+    found = places.join(known.where("copies > 1 OR near"), ["id", "check"])
+    above = F.min("nth").over(Window.partitionBy("key", "id", "check"))
+    found = found.withColumn("above", above).where((F.col("key") > F.col("first")) | (F.col("nth") > F.col("above")) | F.col("near"))
     return found.groupBy(F.col("key").alias(key)).agg(F.array_sort(F.collect_set("nth")).alias("repeats"))
 
 
