@@ -11,12 +11,6 @@ follows (Structured Streaming's watermark rules):
 * a window is emitted, once, when it ends at or before the watermark, so after
   the last batch exactly the windows ending by the final watermark are out.
 
-``late_rule="previous"`` models Spark's state store as it runs: late rows are
-filtered against the watermark of the *previous* micro-batch (the watermark
-used for eviction moves one batch ahead of the one used for late rows), so a
-row whose window ends between those two watermarks still counts, in a window
-emitted by that same batch.  The default ``"current"`` drops it.
-
 These functions compute the same rows, and the late drops, with joins and
 aggregates over the whole archive instead of one trigger per batch.  The
 per-batch watermark table is one row per batch; its prefix maximum is taken in
@@ -73,11 +67,8 @@ class Replay:
         batch_col: str,
         time_col: str,
         lateness_s: int = 10,
-        late_rule: str = "current",
         keep: Column | None = None,
     ):
-        if late_rule not in ("current", "previous"):
-            raise ValueError("late_rule must be 'current' or 'previous'")
         keep = F.col(time_col).isNotNull() if keep is None else (keep & F.col(time_col).isNotNull())
         self.rows = rows.withColumn("_keep", F.coalesce(keep, F.lit(False)))
         self.batch_col = batch_col
@@ -87,19 +78,16 @@ class Replay:
         per_batch = self.rows.groupBy(batch_col).agg(F.max(kept_us).alias("_max_us"))
         # One row per batch: materialised once, so the prefix steps below read it, not the archive.
         per_batch = materialize(per_batch.where(F.coalesce(F.col("_max_us").isNotNull(), F.lit(False))))
-        with_before = prefix_max_before(per_batch, batch_col, "_max_us", "_before_us")
-        if late_rule == "previous":
-            # The watermark of the previous batch: the running maximum is monotone, so it is the
-            # greatest "before" value among earlier batches.
-            with_before = prefix_max_before(with_before, batch_col, "_before_us", "_late_us")
-        else:
-            with_before = with_before.withColumn("_late_us", F.col("_before_us"))
-        table = with_before.select(batch_col, (F.col("_late_us") - F.lit(delay)).alias("watermark_us"), "_max_us")
-        table = materialize(table)
+        before = self.latest_before(per_batch)
+        table = materialize(before.select(batch_col, (F.col("_before_us") - F.lit(delay)).alias("watermark_us"), "_max_us"))
         summary = table.agg(F.max("_max_us").alias("final"), F.count(F.lit(1)).alias("batches")).first()
         self.final_watermark_us = None if summary["final"] is None else summary["final"] - delay
         self.watermarks = broadcast_if_small(table.select(batch_col, "watermark_us"), rows=summary["batches"])
 
+    def latest_before(self, per_batch: DataFrame) -> DataFrame:
+        """Adds ``_before_us``: the greatest event time of all earlier batches, which sets a batch's watermark."""
+        return prefix_max_before(per_batch, self.batch_col, "_max_us", "_before_us")
+
     def pane_sums(self, keys: Sequence[str], slide_s: int, weights: Mapping[str, Column]) -> DataFrame:
         """Weights summed per batch, slide-long pane and key, with the batch's watermark."""
         kept = F.col("_keep")

@@ -2,12 +2,14 @@
 
 A side is broadcast only after its row count is measured below a bound; beyond
 it the join stays a shuffle join.  Small derived tables are materialised once,
-in the cluster's checkpoint folder when one is configured, so a lost executor
-does not re-run the scan that produced them.
+in the cluster's checkpoint folder, so a lost executor does not re-run the scan
+that produced them.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,25 @@ def checkpoint_dir(spark) -> str | None:
         return None
 
 
+def shared_folder(spark) -> str:
+    """The checkpoint folder; a local session without one gets a scratch folder.
+
+    A cluster session must name one, since its executors cannot see this machine's disk.
+    """
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the whole cluster shares")
+        folder = tempfile.mkdtemp(prefix="logpulse-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage (reliable checkpoint, else cache)."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    """Compute ``df`` once and cut its lineage; its rows are kept in the checkpoint folder."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:

@@ -17,9 +17,9 @@ from logpulse.functions.columns import is_error, per_second_rate
 from logpulse.functions.times import floor_time
 from logpulse.operators.metrics import error_alerts, log_metrics, windowed_error_alerts, windowed_log_metrics
 from logpulse.operators.sizing import broadcast_if_small
+from logpulse.operators.state_tables import upsert_state
 from logpulse.operators.windows import window_sums
 from logpulse.plans.archive_items import timed_items
-from logpulse.plans.topics import merge_latest
 from logpulse.sources.tables import read_hosts, read_log_items
 
 HOUR_S = 3600
@@ -157,13 +157,13 @@ def host_alert_state(spark: SparkSession, folder: str, window_s: int = 60, slide
     )
 
 
-def upsert_alert_state(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge recomputed alert-state rows into a state table keyed by host.
+def store_alert_state(state: DataFrame, path: str) -> None:
+    """Merge rows of ``host_alert_state`` into the stored table at ``path``, keyed by host.
 
     A host's row is replaced only by a row whose last alerting window is at
     least as late, so rerunning over the same rows leaves the table unchanged.
     """
-    return merge_latest(current, updates, ["host"], ["last_window_end", "alert_windows"])
+    upsert_state(state, path, ["host"], ["last_window_end", "alert_windows"])
 
 
 def host_flapping_report(spark: SparkSession, folder: str, min_episodes: int = 3) -> DataFrame:

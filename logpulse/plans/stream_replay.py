@@ -24,9 +24,9 @@ from logpulse.sources.tables import read_records
 LATENESS_S = 10
 
 
-def archive_replay(spark: SparkSession, folder: str, lateness_s: int = LATENESS_S, late_rule: str = "current") -> Replay:
+def archive_replay(spark: SparkSession, folder: str, lateness_s: int = LATENESS_S) -> Replay:
     """The archive replayed one micro-batch per ingest batch, in ascending order."""
-    return Replay(timed_items(spark, folder), "batch_id", "t", lateness_s, late_rule, keep=trusted("t", "received"))
+    return Replay(timed_items(spark, folder), "batch_id", "t", lateness_s, keep=trusted("t", "received"))
 
 
 def replay_metrics(replay: Replay, window_s: int = 60, slide_s: int = 10) -> DataFrame:
@@ -34,23 +34,16 @@ def replay_metrics(replay: Replay, window_s: int = 60, slide_s: int = 10) -> Dat
     return counted.withColumn("rate", per_second_rate("count", window_s))
 
 
-def stream_log_metrics(
-    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, late_rule: str = "current"
-) -> DataFrame:
+def stream_log_metrics(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10) -> DataFrame:
     """Closed-window metrics the append-mode event-time stream emits over the archive."""
-    return replay_metrics(archive_replay(spark, folder, late_rule=late_rule), window_s, slide_s)
+    return replay_metrics(archive_replay(spark, folder), window_s, slide_s)
 
 
 def stream_error_alerts(
-    spark: SparkSession,
-    folder: str,
-    window_s: int = 60,
-    slide_s: int = 10,
-    threshold: float = 1.0,
-    late_rule: str = "current",
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0
 ) -> DataFrame:
     """Closed-window alerts of the event-time stream; every row, error or not, advances the watermark."""
-    replay = archive_replay(spark, folder, late_rule=late_rule)
+    replay = archive_replay(spark, folder)
     counted = replay.window_sums(["host"], window_s, slide_s, {"n": is_error().cast("int")})
     rate = per_second_rate("n", window_s)
     alerts = counted.where(F.col("n") >= 1).withColumn("error_rate", rate)
@@ -83,15 +76,10 @@ def sink_records(metrics: DataFrame, threshold: float) -> DataFrame:
 
 
 def stream_monitor_archive(
-    spark: SparkSession,
-    folder: str,
-    window_s: int = 60,
-    slide_s: int = 10,
-    threshold: float = 1.0,
-    late_rule: str = "current",
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0
 ) -> DataFrame:
     """Records both sinks of the monitoring stream receive when the archive is replayed."""
-    return sink_records(stream_log_metrics(spark, folder, window_s, slide_s, late_rule), threshold)
+    return sink_records(stream_log_metrics(spark, folder, window_s, slide_s), threshold)
 
 
 def topic_items(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -118,11 +106,9 @@ def monitor_input_topic(
     return sink_records(replay_metrics(replay, window_s, slide_s), threshold)
 
 
-def stream_host_status_upsert(
-    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, late_rule: str = "current"
-) -> DataFrame:
+def stream_host_status_upsert(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10) -> DataFrame:
     """Current status per host and level: its latest closed window's metrics from the event-time stream."""
-    metrics = stream_log_metrics(spark, folder, window_s, slide_s, late_rule)
+    metrics = stream_log_metrics(spark, folder, window_s, slide_s)
     latest = F.max_by(F.struct("window_start", "window_end", "count", "rate"), "window_start")
     out = metrics.groupBy("host", "level").agg(latest.alias("_l"))
     return out.select("host", "level", "_l.window_start", "_l.window_end", "_l.count", "_l.rate")

@@ -14,6 +14,7 @@ from logpulse.functions.codecs import bytes_to_double, parse_decimal_setting, pa
 from logpulse.functions.envelopes import envelope_json, with_envelope, with_json
 from logpulse.functions.times import floor_time, parse_wire_time, utc_date
 from logpulse.operators.sizing import broadcast_if_small
+from logpulse.operators.state_tables import upsert_state
 from logpulse.sources.files import write_run_folder
 from logpulse.sources.tables import read_log_items, read_monitors, read_records, read_table
 
@@ -194,23 +195,32 @@ def topic_slides(spark: SparkSession, folder: str, default_slide: int = 10) -> D
 def alert_episodes(spark: SparkSession, folder: str, default_slide: int = 10) -> DataFrame:
     """Published alerts grouped into episodes per topic and host: a gap over 1.5 slides starts a new one.
 
-    Gaps and islands over the alert records of one topic and host, ordered by
-    timestamp, partition and offset.
+    Alerts less than 1.5 slides apart always share an episode, so they are first summed in
+    time steps of that length.  Gaps and islands then order the steps of one topic and host, whose
+    number is bounded by the time span, not by the number of alerts.  An alert without a timestamp
+    is an episode alone.
     """
     alerts = usable_alerts(spark, folder)
     slides = broadcast_if_small(topic_slides(spark, folder, default_slide))
-    alerts = alerts.join(slides, "topic", "left").withColumn("slide_s", F.coalesce("slide_s", F.lit(default_slide)))
-    order = Window.partitionBy("topic", "host").orderBy("timestamp", "partition", "offset")
-    gap_us = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(order))
-    starts = alerts.withColumn(
-        "_new", F.coalesce(gap_us > F.col("slide_s") * F.lit(1_500_000), F.lit(True)).cast("int")
+    alerts = alerts.join(slides, "topic", "left")
+    longest_us = F.coalesce("slide_s", F.lit(default_slide)) * F.lit(1_500_000)
+    step = F.floor(F.unix_micros("timestamp") / F.greatest(longest_us, F.lit(1)))
+    alone = F.when(F.col("timestamp").isNull(), F.struct("partition", "offset"))
+    steps = alerts.groupBy("topic", "host", longest_us.alias("_longest_us"), step.alias("_step"), alone.alias("_alone")).agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_records"),
+        F.max("error_rate").alias("_peak"),
     )
+    order = Window.partitionBy("topic", "host").orderBy("_step", "_alone")
+    gap_us = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
+    starts = steps.withColumn("_new", F.coalesce(gap_us > F.col("_longest_us"), F.lit(True)).cast("int"))
     numbered = starts.withColumn("_episode", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("topic", "host", "_episode").agg(
-        F.min("timestamp").alias("episode_start"),
-        F.max("timestamp").alias("episode_end"),
-        F.count(F.lit(1)).alias("records"),
-        F.max("error_rate").alias("peak_error_rate"),
+        F.min("_first").alias("episode_start"),
+        F.max("_last").alias("episode_end"),
+        F.sum("_records").alias("records"),
+        F.max("_peak").alias("peak_error_rate"),
     ).drop("_episode")
 
 
@@ -316,13 +326,9 @@ def current_metrics_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("topic", "host", "level", "_l.timestamp", "_l.count", "_l.rate")
 
 
-def merge_latest(current: DataFrame, updates: DataFrame, keys, order_cols) -> DataFrame:
-    """Upsert: per key keep the row with the greatest ``order_cols``; an older row never replaces a newer one."""
-    both = current.unionByName(updates)
-    payload = [c for c in both.columns if c not in keys]
-    best = F.max_by(F.struct(*payload), F.struct(*order_cols))
-    merged = both.groupBy(*keys).agg(best.alias("_b"))
-    return merged.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in payload])
+def store_current_metrics(latest: DataFrame, path: str) -> None:
+    """Merge rows of ``current_metrics_from_topic`` into the stored table at ``path``; newer rows there stay."""
+    upsert_state(latest, path, ["topic", "host", "level"], ["timestamp"])
 
 
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,13 @@ so Catalyst prunes the Parquet scan to what each job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from logpulse.operators.sizing import broadcast_if_small, materialize
 
 LOG_ITEM_COLUMNS = ("batch_id", "envelope_key", "position", "timesatmp", "host", "level", "text", "received")
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -36,5 +42,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A topic capture (``log_records``, ``metric_records`` or ``alert_records``), duplicates removed."""
-    return distinct_records(read_table(spark, folder, name))
+    """A topic capture (``log_records``, ``metric_records`` or ``alert_records``), duplicates removed.
+
+    Copies are found by the three id columns alone, and left out by their places in the files, so the
+    records' contents are neither sorted nor shuffled.
+    """
+    rows = read_table(spark, folder, name).withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    places = rows.select(*RECORD_ID, "_place")
+    again = places.groupBy(*[F.col(c).alias(f"_{c}") for c in RECORD_ID]).count().where("count > 1")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_ID])
+    nth = F.row_number().over(Window.partitionBy(*RECORD_ID).orderBy("_place"))
+    copies = places.join(again, same, "left_semi").withColumn("_nth", nth).where("_nth > 1")
+    return rows.join(broadcast_if_small(materialize(copies.select("_place"))), "_place", "left_anti").drop("_place")

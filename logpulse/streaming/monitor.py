@@ -11,9 +11,11 @@ query checkpoint makes a restart resume after the last committed batch.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from logpulse.functions.columns import is_error, per_second_rate
 from logpulse.functions.times import epoch_micros, parse_wire_time
@@ -180,13 +182,28 @@ def start_monitor(
     return writer.start()
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that each query's stateful operators drop as late, from every progress report.
+
+    Register it with ``spark.streams.addListener`` before starting the queries.  ``dropped`` holds the
+    counts by query id, ``ended`` the ids of queries whose counts are final.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.id))
 
 
 def quarantined_rows(records: DataFrame) -> DataFrame:

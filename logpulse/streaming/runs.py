@@ -9,14 +9,13 @@ Kafka topic would be read through the Kafka source.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators.sizing import checkpoint_dir
+from logpulse.operators.sizing import shared_folder
 from logpulse.sources.tables import read_monitors
 from logpulse.streaming.fleet import start_fleet
 from logpulse.streaming.ingest import start_ingest
@@ -27,19 +26,8 @@ SINK_COLUMNS = "sink string, window_start timestamp, window_end timestamp, key b
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run, under the shared checkpoint folder the session names.
-
-    Only a local-mode session without one gets a scratch folder of its own; a
-    cluster session must name a shared folder, since executors on other
-    machines cannot see this machine's disk.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("streaming runs need spark.checkpoint.dir set to a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logpulse-checkpoints-"))
-        base = spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/logpulse-runs/{name}-{uuid.uuid4().hex}"
+    """A new folder for one run, under the shared checkpoint folder."""
+    return f"{shared_folder(spark)}/logpulse-runs/{name}-{uuid.uuid4().hex}"
 
 
 def capture_stream(spark: SparkSession, folder: str, table: str = "log_records") -> DataFrame:

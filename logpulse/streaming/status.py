@@ -1,48 +1,20 @@
 """A current-status table per host and level, merged from the event-time metrics stream.
 
-The table is a series of snapshots ``path/version=N``, one per micro-batch:
-each batch merges its closed windows into the previous snapshot, keeping per
-host and level the row with the latest window, so an older window never
-replaces a newer one.  A retried batch rewrites its own snapshot from the same
-previous one, and readers take the highest complete version.
+Each micro-batch merges its closed windows into the table and writes the version that has its number,
+keeping per host and level the row with the latest window.  ``operators.state_tables.read_state`` reads it.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logpulse.plans.topics import merge_latest
+from logpulse.operators.state_tables import upsert_state
 from logpulse.streaming.monitor import windowed_stream_metrics
 
-STATUS_KEYS = ("host", "level")
 STATUS_COLUMNS = ("host", "level", "window_start", "window_end", "count", "rate")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    found = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_status(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The latest complete snapshot (optionally the latest below version ``before``)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(path, f"version={versions[-1]}"))
-
-
 def start_status_upsert(
     items: DataFrame,
     path: str,
@@ -56,12 +28,7 @@ def start_status_upsert(
     metrics = windowed_stream_metrics(items, window_s, slide_s, lateness_s)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = F.max_by(F.struct(*STATUS_COLUMNS[2:]), "window_start")
-        updates = batch.groupBy(*STATUS_KEYS).agg(latest.alias("_l")).select(*STATUS_KEYS, "_l.*")
-        current = read_status(spark, path, before=batch_id)
-        merged = updates if current is None else merge_latest(current, updates, list(STATUS_KEYS), ["window_start"])
-        merged.select(*STATUS_COLUMNS).write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}"))
+        upsert_state(batch.select(*STATUS_COLUMNS), path, ["host", "level"], ["window_start"], version=batch_id)
 
     writer = metrics.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
     if trigger:

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
+from logpulse.operators.state_tables import read_state
 from logpulse.plans import backfill, topics
 from logpulse.sources.files import write_by_date, write_run_folder
-from logpulse.streaming.monitor import FileSinks, dropped_as_late, event_time_items, quarantined_rows, start_monitor
+from logpulse.streaming.monitor import FileSinks, LateRows, event_time_items, quarantined_rows, start_monitor
 from logpulse.streaming.sources import replay_archive
 from tests.fixtures import write_archive
 
@@ -35,19 +37,26 @@ def test_run_folder_is_replaced_whole(spark, scratch):
     assert [r["host"] for r in spark.read.parquet(out).collect()] == ["h5"]
 
 
-def test_alert_state_upsert_is_idempotent(spark, sf001):
+def test_storing_the_same_alert_state_twice_changes_nothing(spark, sf001, scratch):
+    table = os.path.join(scratch, "state")
     state = backfill.host_alert_state(spark, sf001)
-    once = backfill.upsert_alert_state(state, state)
-    twice = backfill.upsert_alert_state(once, state)
-    assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in state.collect()}
+    for _ in range(2):
+        backfill.store_alert_state(state, table)
+        assert {tuple(r) for r in read_state(spark, table).collect()} == {tuple(r) for r in state.collect()}
 
 
-def test_merge_never_replaces_newer(spark):
+def test_stored_metrics_are_replaced_by_later_ones_only(spark, scratch):
+    table = os.path.join(scratch, "metrics")
     schema = "topic string, host string, level string, timestamp timestamp, count bigint, rate double"
-    current = spark.createDataFrame([("m", "h", "INFO", T0 + dt.timedelta(seconds=50), 5, 0.1)], schema)
-    older = spark.createDataFrame([("m", "h", "INFO", T0, 9, 0.2), ("m", None, "INFO", T0, 1, 0.01)], schema)
-    merged = {(r["host"], r["count"]) for r in topics.merge_latest(current, older, ["topic", "host", "level"], ["timestamp"]).collect()}
-    assert merged == {("h", 5), (None, 1)}
+
+    def store(*rows):
+        topics.store_current_metrics(spark.createDataFrame([("m", h, "INFO", T0 + dt.timedelta(seconds=s), n, 0.1) for h, s, n in rows], schema), table)
+        return {(r["host"], r["count"]) for r in read_state(spark, table).collect()}
+
+    assert store(("h", 50, 5)) == {("h", 5)}
+    assert store(("h", 0, 9), (None, 0, 1)) == {("h", 5), (None, 1)}
+    os.makedirs(os.path.join(table, "version=2"))  # a write that was cut off
+    assert store(("h", 50, 6)) == {("h", 6), (None, 1)}
 
 
 def test_decoded_alerts_split_into_table_and_rejects(spark, sf001, scratch):
@@ -66,11 +75,20 @@ def test_quarantine_reasons(spark, sf001):
 
 def test_late_drops_are_reported(spark, scratch):
     write_archive(spark, scratch)
-    items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches")))
-    q = start_monitor(items, FileSinks(os.path.join(scratch, "out")), os.path.join(scratch, "ckpt"), 60, 10, 1.0,
-                      lateness_s=10, trigger={"availableNow": True})
-    q.awaitTermination()
-    assert dropped_as_late(q) >= 1
+    late = LateRows()
+    spark.streams.addListener(late)
+    try:
+        items = event_time_items(replay_archive(spark, os.path.join(scratch, "batches"), files_per_trigger=1))
+        q = start_monitor(items, FileSinks(os.path.join(scratch, "out")), os.path.join(scratch, "ckpt"), 60, 10, 1.0,
+                          lateness_s=10, trigger={"availableNow": True})
+        q.awaitTermination()
+        deadline = time.time() + 60
+        while q.id not in late.ended and time.time() < deadline:  # reports arrive after the query has ended
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(late)
+    reported = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
+    assert late.dropped[q.id] == reported >= 1
 
 
 def test_compacted_archive_has_a_folder_per_date_and_one_without(spark, sf001, scratch):
