@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Pre-tokens after which a block is closed: about 35 MB of text, 150 MB of memory while it is built.
 BLOCK_WORDS = 6_000_000
+# Words of a block that are counted or numbered at a time.
+STEP_WORDS = 500_000
 # Tokens handed to Spark in one Arrow batch.
 BATCH_TOKENS = 500_000
 # No UTF-8 text contains this byte.
@@ -56,8 +58,11 @@ class _Block:
         self.size += len(words) + 1
 
     def pack(self, number: int, buckets: int, schema: pa.Schema) -> pa.RecordBatch:
-        codes = np.concatenate(self.codes)
-        counts = np.bincount(codes, minlength=len(self.numbers))
+        sizes, codes = [len(c) for c in self.codes], np.concatenate(self.codes)
+        self.codes.clear()
+        # Step by step, since numpy widens each array it counts or looks up.
+        steps = range(0, max(1, len(codes)), STEP_WORDS)
+        counts = sum(np.bincount(codes[i : i + STEP_WORDS], minlength=len(self.numbers)) for i in steps)
         order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress well
         rank = np.empty(len(order), "<u4")
         rank[order] = np.arange(len(order))
@@ -66,12 +71,14 @@ class _Block:
         by_bucket = np.argsort(bucket, kind="stable")
         parts = np.split(words[by_bucket], np.searchsorted(bucket[by_bucket], np.arange(1, buckets)))
         compress = zstandard.ZstdCompressor(level=3).compress
-        planes = rank[codes].view(np.uint8).reshape(-1, 4).T
+        planes = np.empty((4, len(codes)), np.uint8)
+        for i in steps:
+            planes[:, i : i + STEP_WORDS] = rank[codes[i : i + STEP_WORDS]].view(np.uint8).reshape(-1, 4).T
         row = {
             "block": number,
             "keys": self.keys,
-            "sizes": [len(c) for c in self.codes],
-            "places": zstandard.compress(planes.tobytes(), 9),
+            "sizes": sizes,
+            "places": zstandard.compress(planes.ravel(), 9),
             "buckets": compress(bucket.astype("<u4").tobytes()),
             "words": [{"bucket": i, "words": compress(WORD_END.join(p))} for i, p in enumerate(parts) if len(p)],
         }
