@@ -67,9 +67,12 @@ def signatures(line: str = "line", size: str = "size", edits: int = EDITS) -> Co
 
 
 def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``key``, ``nth`` (from 0) and ``line`` (without spaces around it) of the lines that are compared."""
+    """``key``, ``nth`` (from 0) and ``line`` (without white space around it) of the lines that are compared."""
     rows = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("nth", "line"))
-    return rows.select("key", "nth", F.trim("line").alias("line")).where(F.length("line") >= least_chars)
+    # Trimming spaces only is much cheaper, and enough for most lines.
+    other = F.contains("line", F.lit("\t")) | F.contains("line", F.lit("\r"))
+    line = F.when(other, F.btrim("line", F.lit(" \t\r"))).otherwise(F.trim("line"))
+    return rows.select("key", "nth", line.alias("line")).where(F.length("line") >= least_chars)
 
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -90,8 +93,8 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The lines of each document that repeat an earlier one: ``key`` and ``repeats``, sorted line numbers from 0.
 
-    Documents come in the order of their keys, lines in the order of the text.  Spaces around a line
-    don't count, and lines under ``least_chars`` characters are left alone.  A line repeats if an earlier
+    Documents come in the order of their keys, lines in the order of the text.  White space around a line
+    doesn't count, and lines under ``least_chars`` characters are left alone.  A line repeats if an earlier
     document, or the same one further up, holds an equal line or one within ``edits`` edits.  Documents
     without such lines, null texts and null keys have no row.  Rows with the same key count as one document.
     """

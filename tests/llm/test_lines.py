@@ -44,7 +44,7 @@ def by_comparison(docs, edits, least):
     seen, out = [], {}
     for key, text in sorted((d for d in docs if d[0] is not None and d[1] is not None), key=lambda d: d[0]):
         for nth, line in enumerate(text.split("\n")):
-            line = line.strip(" ")
+            line = line.strip(" \t\r")
             if len(line) >= least:
                 if any(abs(len(line) - len(s)) <= edits and distance(line, s) <= edits for s in seen):
                     out.setdefault(key, []).append(nth)
@@ -59,7 +59,7 @@ def test_repeats_and_rewritten_texts(spark, edits):
     docs = [(0, None), (1, ""), (2, "\n\n"), (None, base[0]), (3, "short\nshort")]
     for key in range(10, 60):
         picked = [edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 4])) for _ in range(rng.randint(1, 5))]
-        docs.append((key, "\n".join(x + rng.choice(["", "  "]) for x in picked)))
+        docs.append((key, "\n".join(x + rng.choice(["", "  ", "\r"]) for x in picked)))
     table = spark.createDataFrame([(*d, "kept", 5) for d in docs], "doc_id long, text string, repeats string, nth int").repartition(3)
     found = lines.repeated_lines(table, edits=edits, least_chars=6)
     expected = by_comparison(docs, edits, 6)
@@ -75,6 +75,12 @@ def test_repeats_and_rewritten_texts(spark, edits):
         assert (row.repeats, row.nth) == ("kept", 5)
 
 
+def test_white_space_around_lines(spark):
+    docs = [(1, "return the first value"), (2, "\t\t\treturn the first value"), (3, "\t return the last value \t\r"), (4, "return the lost value")]
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.repeats for r in found.collect()} == {2: [0], 4: [0]}
+
+
 def test_long_lines_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "ab " * 20_000), (2, "ab " * 20_000 + "x"), (2, "ab " * 20_000 + "x")], "doc_id long, text string")
     assert {r.doc_id: r.repeats for r in lines.repeated_lines(docs, edits=2).collect()} == {2: [0]}
