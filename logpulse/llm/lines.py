@@ -1,7 +1,7 @@
 """Repeated lines across a corpus: equal ones by hash, nearly equal ones by a segment join.
 
-Two lines within ``edits`` edits share at least one of ``edits + 1`` segments of either.  So every line
-publishes its segments, and asks for the substrings that could be a segment of a line of similar length.
+Two lines within ``edits`` edits share at least one of ``edits + 1`` segments, moved by a few characters at
+most.  So every line gives hashes of its segments and of the substrings that could be another line's segment.
 Only lines that meet another one this way are compared, by an edit distance that keeps a band of the
 usual table as bits.  All steps are column functions, joins and aggregates.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.storage import stored
 
-EDITS = 1
+# Allowed edits by the length of the shorter line, so that each of its segments has eight characters or more.
+EDITS = {16: 1, 24: 2, 32: 3, 40: 4}
 # Shorter lines (headings, list marks, brackets) repeat in good texts and stay.
 LEAST_CHARS = 16
 
@@ -40,30 +41,49 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     )
 
 
-def _segment(length: Column, nth: int, parts: int) -> tuple[Column, Column]:
-    """Where segment ``nth`` of a line of ``length`` characters begins (from 0), and how long it is."""
-    longer = length % parts
-    short = ((length - longer) / parts).cast("int")
-    begin = nth * short + F.greatest(F.lit(0), longer - (parts - nth))
-    return begin, short + (F.lit(nth) >= parts - longer).cast("int")
+def _edits_by_length(edits: int | dict[int, int]) -> dict[int, int]:
+    return {0: edits} if isinstance(edits, int) else dict(sorted(edits.items(), reverse=True))
 
 
-def signatures(line: str = "line", size: str = "size", edits: int = EDITS) -> Column:
-    """Hashes by which a line meets every line within ``edits`` edits: its own segments and those it asks for.
+def _allowed(length: Column | str, edits: dict[int, int]) -> Column:
+    """The edits that a line of ``length`` characters may be away from a longer one; null under the least length."""
+    return F.coalesce(*[F.when(F.col(length) >= least, F.lit(n)) for least, n in edits.items()])
 
-    ``size`` is the column of the line's length.  The array has nulls for substrings beyond the line's ends.
+
+def _probes(edits: int) -> Column:
+    """The substrings to take: segment ``nth`` from the start or the end, moved by ``move`` characters.
+
+    If each of the first segments is edited, or has fewer edits before it than its number, they hold so many
+    edits that the last ones, counted from the end, cannot all be edited too.  So some segment ``nth`` is
+    intact with exactly ``nth`` edits on its outer side, and those move it by ``nth`` characters at most.
+    """
+    left = [(False, nth, move) for nth in range(edits // 2 + 1) for move in range(-nth, nth + 1)]
+    right = [(True, nth, move) for nth in range((edits + 1) // 2) for move in range(-nth, nth + 1)]
+    return F.expr(f"array({', '.join(f"named_struct('back', {back}, 'nth', {nth}, 'move', {move})" for back, nth, move in left + right)})")
+
+
+def signatures(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
+    """``lines`` with a row for each ``meeting``: a hash that a line shares with every line near to it.
+
+    ``lines`` has the columns ``line`` and ``size``, its length.  Segments are measured by the window of lengths
+    that the shorter line is in; a line also takes part in the window below if a shorter partner may be there.
     """
-    parts, text, size = edits + 1, F.col(line), F.col(size)
-    out = []
-    for shift in range(edits + 1):  # lines that are shorter by so many characters
-        other = size - shift
-        for nth in range(parts):
-            begin, length = _segment(other, nth, parts)
-            # An alignment that spends few edits before the segment, and few after it, moves it this far at most.
-            for move in range(max(-nth, shift - (edits - nth)), min(nth, shift + (edits - nth)) + 1):
-                found = F.xxhash64(F.lit(nth), other, F.substring(text, (begin + move + 1).cast("int"), length.cast("int")))
-                out.append(found if move == 0 else F.when((begin + move >= 0) & (begin + move + length <= size), found))
-    return F.array(*out)
+    edits = _edits_by_length(edits)
+    most = max(edits.values())
+    step = max(4, most)
+
+    def window(size: Column) -> Column:
+        return size - size % F.when(size < 16 * step, step).when(size < 64 * step, 4 * step).otherwise(16 * step)
+
+    own, below = window(F.col("size")), window(F.greatest(F.col("size") - most, F.lit(0)))
+    rows = lines.select("*", F.explode(F.when(own == below, F.array(own)).otherwise(F.array(own, below))).alias("window"))
+    rows = rows.select("*", _allowed("window", edits).alias("edits")).where("edits IS NOT NULL")
+    probes = F.coalesce(*[F.when(F.col("edits") == n, _probes(n)) for n in sorted(set(edits.values()))])
+    rows = rows.select("*", F.floor(F.col("window") / (F.col("edits") + 1)).cast("int").alias("span"), F.explode(probes).alias("probe"))
+    begin = F.when(F.col("probe.back"), F.col("size") - (F.col("probe.nth") + 1) * F.col("span")).otherwise(F.col("probe.nth") * F.col("span"))
+    rows = rows.select("*", (begin + F.col("probe.move")).alias("begin")).where("begin >= 0 AND begin + span <= size")
+    part = F.substring("line", F.col("begin") + 1, F.col("span"))
+    return rows.select(*lines.columns, F.xxhash64("window", "probe.back", "probe.nth", part).alias("meeting"))
 
 
 def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -75,28 +95,31 @@ def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAS
     return rows.select("key", "nth", line.alias("line")).where(F.length("line") >= least_chars)
 
 
-def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+def near_lines(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
     """The distinct lines that an earlier line of the corpus resembles within ``edits`` edits, without being equal."""
-    named = lines.select(F.xxhash64("line").alias("id"), "line", F.length("line").alias("size"))
-    asked = named.select("id", F.explode(signatures(edits=edits)).alias("meeting")).where("meeting IS NOT NULL")
+    classes = _edits_by_length(edits)
+    named = lines.where(F.length("line") >= min(classes)).withColumn("id", F.xxhash64("line"))
+    asked = signatures(named.select("id", "line", F.length("line").alias("size")), edits).select("id", "meeting")
     shared = asked.groupBy("meeting").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("meeting")
-    partners = asked.join(shared, "meeting", "left_semi").select("id").distinct()
+    met = stored(asked.join(shared, "meeting", "left_semi").distinct())
     first = F.min(F.struct("key", "nth")).alias("first")
-    few = lines.withColumn("id", F.xxhash64("line")).join(partners, "id", "left_semi").groupBy("line").agg(first)
-    few = few.select("line", "first", F.length("line").alias("size"))
-    few = stored(few.select("line", "first", F.explode(signatures(edits=edits)).alias("meeting")).where("meeting IS NOT NULL"))
+    few = named.join(met.select("id").distinct(), "id", "left_semi").groupBy("id", "line").agg(first)
+    few = stored(met.join(few, "id").select("line", "first", "meeting"))
     earlier = few.select(F.col("line").alias("other"), F.col("first").alias("before"), F.col("meeting").alias("met"))
-    alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & within_edits("line", "other", edits)
+    shorter = F.least(F.length("line"), F.length("other"))
+    near = F.coalesce(*[F.when(shorter >= least, within_edits("line", "other", n)) for least, n in classes.items()])
+    alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & near
     return few.join(earlier, alike, "left_semi").select("line").distinct()
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int | dict[int, int] = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The lines of each document that repeat an earlier one: ``key`` and ``repeats``, sorted line numbers from 0.
 
     Documents come in the order of their keys, lines in the order of the text.  White space around a line
     doesn't count, and lines under ``least_chars`` characters are left alone.  A line repeats if an earlier
-    document, or the same one further up, holds an equal line or one within ``edits`` edits.  Documents
-    without such lines, null texts and null keys have no row.  Rows with the same key count as one document.
+    document, or the same one further up, holds an equal line or one within ``edits`` edits: a number, or one
+    for each least length of the shorter line.  Documents without such lines, null texts and null keys have
+    no row.  Rows with the same key count as one document.
     """
     lines = numbered_lines(docs.where(F.col(key).isNotNull()), key, text, least_chars)
     code = [F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check")]

@@ -75,6 +75,23 @@ def test_repeats_and_rewritten_texts(spark, edits):
         assert (row.repeats, row.nth) == ("kept", 5)
 
 
+def test_longer_lines_may_differ_more(spark):
+    rng = random.Random(4)
+    docs, seen, expected = [], [], set()
+    for size in [*range(14, 50, 2), 63, 64, 66, 255, 257]:
+        base = "".join(rng.choice("abcdefgh é") for _ in range(size - 2))
+        docs += [f"<{edited(rng, base, times)}>" for times in (0, 1, 2, 3, 4, 5, 4, 3)]
+    for nth, line in enumerate(docs):
+        for other in seen:
+            shorter = min(len(line), len(other))
+            allowed = min(4, shorter // 8 - 1) if shorter >= 16 else 0
+            if abs(len(line) - len(other)) <= allowed and distance(line, other) <= allowed:
+                expected.add(nth)
+        seen.append(line)
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert {r.doc_id for r in lines.repeated_lines(table).collect()} == {n for n in expected if len(docs[n]) >= lines.LEAST_CHARS}
+
+
 def test_white_space_around_lines(spark):
     docs = [(1, "return the first value"), (2, "\t\t\treturn the first value"), (3, "\t return the last value \t\r"), (4, "return the lost value")]
     found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
