@@ -16,6 +16,9 @@ from logpulse.llm.queries import ranks_path
 from logpulse.llm.storage import shared_folder
 from logpulse.sources.tables import read_table
 
+# Shorter lines (headings, list marks, brackets) repeat in good texts and stay.
+LEAST_LINE_CHARS = 16
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that the quality model doesn't reject."""
@@ -25,8 +28,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that repeat an earlier line; a document left without any text goes."""
-    rewritten = lines.without_lines(docs, lines.repeated_lines(docs))
+    """Drops lines of ``LEAST_LINE_CHARS`` or more that repeat an earlier line; a document left without any text goes."""
+    rewritten = lines.without_lines(docs, lines.repeated_lines(docs, least_chars=LEAST_LINE_CHARS))
     return rewritten.where(F.coalesce(F.regexp_like("text", F.lit(r"\S")), F.lit(False)))
 
 

@@ -15,8 +15,8 @@ from logpulse.llm.storage import stored
 
 # Allowed edits by the length of the shorter line, so that each of its segments has eight characters or more.
 EDITS = {16: 1, 24: 2, 32: 3, 40: 4}
-# Shorter lines (headings, list marks, brackets) repeat in good texts and stay.
-LEAST_CHARS = 16
+# Every line that isn't blank.
+LEAST_CHARS = 1
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:

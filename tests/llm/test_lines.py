@@ -92,6 +92,12 @@ def test_longer_lines_may_differ_more(spark):
     assert {r.doc_id for r in lines.repeated_lines(table).collect()} == {n for n in expected if len(docs[n]) >= lines.LEAST_CHARS}
 
 
+def test_short_lines_repeat_too(spark):
+    docs = [(1, "Of.\n\n}\nOn."), (2, "Of.\n\n \t\n}\nOf"), (3, "Of")]
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.repeats for r in found.collect()} == {2: [0, 3], 3: [0]}
+
+
 def test_white_space_around_lines(spark):
     docs = [(1, "return the first value"), (2, "\t\t\treturn the first value"), (3, "\t return the last value \t\r"), (4, "return the lost value")]
     found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
