@@ -15,6 +15,9 @@ from logpulse.llm.storage import stored
 
 # Allowed edits by the length of the shorter line, so that each of its segments has eight characters or more.
 EDITS = {16: 1, 24: 2, 32: 3, 40: 4}
+# Substrings of so many characters are hashed from a space among the first ones on.
+LONG_SPAN = 20
+SPACE_WITHIN = 8
 # Every line that isn't blank.
 LEAST_CHARS = 1
 
@@ -62,28 +65,43 @@ def _probes(edits: int) -> Column:
     return F.expr(f"array({', '.join(f"named_struct('back', {back}, 'nth', {nth}, 'move', {move})" for back, nth, move in left + right)})")
 
 
+def _window(size: Column, edits: dict[int, int]) -> Column:
+    """The least of the lengths that are treated alike with ``size``; two of these windows span all near lengths."""
+    step = max(4, *edits.values())
+    return size - size % F.when(size < 16 * step, step).when(size < 64 * step, 4 * step).otherwise(16 * step)
+
+
 def signatures(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
     """``lines`` with a row for each ``meeting``: a hash that a line shares with every line near to it.
 
     ``lines`` has the columns ``line`` and ``size``, its length.  Segments are measured by the window of lengths
     that the shorter line is in; a line also takes part in the window below if a shorter partner may be there.
+    The last two bits of a hash are 0 for the first segment, 1 for the last one and 2 for others.
+
+    A long substring is hashed from its first space on if that is near.  Equal substrings stay equal, and
+    neighbouring moves mostly give the same hash, which is taken once.
     """
     edits = _edits_by_length(edits)
-    most = max(edits.values())
-    step = max(4, most)
-
-    def window(size: Column) -> Column:
-        return size - size % F.when(size < 16 * step, step).when(size < 64 * step, 4 * step).otherwise(16 * step)
-
-    own, below = window(F.col("size")), window(F.greatest(F.col("size") - most, F.lit(0)))
+    own, below = _window(F.col("size"), edits), _window(F.greatest(F.col("size") - max(edits.values()), F.lit(0)), edits)
     rows = lines.select("*", F.explode(F.when(own == below, F.array(own)).otherwise(F.array(own, below))).alias("window"))
     rows = rows.select("*", _allowed("window", edits).alias("edits")).where("edits IS NOT NULL")
     probes = F.coalesce(*[F.when(F.col("edits") == n, _probes(n)) for n in sorted(set(edits.values()))])
     rows = rows.select("*", F.floor(F.col("window") / (F.col("edits") + 1)).cast("int").alias("span"), F.explode(probes).alias("probe"))
-    begin = F.when(F.col("probe.back"), F.col("size") - (F.col("probe.nth") + 1) * F.col("span")).otherwise(F.col("probe.nth") * F.col("span"))
-    rows = rows.select("*", (begin + F.col("probe.move")).alias("begin")).where("begin >= 0 AND begin + span <= size")
-    part = F.substring("line", F.col("begin") + 1, F.col("span"))
-    return rows.select(*lines.columns, F.xxhash64("window", "probe.back", "probe.nth", part).alias("meeting"))
+    back, nth, move = (F.col(f"probe.{x}") for x in ("back", "nth", "move"))
+    begin = F.when(back, F.col("size") - (nth + 1) * F.col("span")).otherwise(nth * F.col("span")) + move
+    rows = rows.select("*", begin.alias("begin")).where("begin >= 0 AND begin + span <= size")
+    # With the character before it, if the move before this one takes a substring from there.
+    before = ((move > -nth) & (F.col("begin") > 0)).cast("int")
+    rows = rows.select("*", before.alias("before"), F.substring("line", F.col("begin") + 1 - before, F.col("span") + before).alias("part"))
+    rows = rows.select("*", F.when(F.col("span") >= LONG_SPAN, F.locate(" ", F.col("part"))).otherwise(0).alias("space"))
+    rows = rows.where(f"before = 0 OR space NOT BETWEEN 2 AND {SPACE_WITHIN}")
+    # The first space may be the character before; then the substring's own first space counts.
+    own_space = F.when((F.col("before") == 1) & (F.col("space") > 0), F.expr("locate(' ', part, 2) - 1")).otherwise(F.col("space") - F.col("before"))
+    cut = F.when(own_space.between(1, SPACE_WITHIN), F.substring("part", F.col("before") + own_space, F.col("span") - SPACE_WITHIN))
+    text = F.coalesce(cut, F.substring("part", F.col("before") + 1, F.col("span")))
+    place = F.when(nth > 0, 2).otherwise(back.cast("int")).cast("long")
+    code = F.xxhash64("window", back, nth, text)
+    return rows.select(*lines.columns, code.bitwiseAND(F.lit(-4).cast("long")).bitwiseOR(place).alias("meeting"))
 
 
 def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -108,7 +126,13 @@ def near_lines(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFra
     earlier = few.select(F.col("line").alias("other"), F.col("first").alias("before"), F.col("meeting").alias("met"))
     shorter = F.least(F.length("line"), F.length("other"))
     near = F.coalesce(*[F.when(shorter >= least, within_edits("line", "other", n)) for least, n in classes.items()])
-    alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & near
+    # Lines with the same first segment also meet there, and are compared there only; then the last segment.
+    span = F.floor(_window(shorter, classes) / (F.coalesce(*[F.when(shorter >= least, F.lit(n)) for least, n in classes.items()]) + 1)).cast("int")
+    place = F.col("meeting").bitwiseAND(F.lit(3).cast("long"))
+    starts = F.substring("line", F.lit(1), span) == F.substring("other", F.lit(1), span)
+    ends = F.right("line", span) == F.right("other", span)
+    once = (place == 0) | (~starts & ((place == 1) | ~ends))
+    alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & (F.abs(F.length("line") - F.length("other")) <= max(classes.values())) & once & near
     return few.join(earlier, alike, "left_semi").select("line").distinct()
 
 
