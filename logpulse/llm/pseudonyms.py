@@ -18,11 +18,22 @@ FIRST_DAY = "1900-01-01"
 DAYS = (281, 260)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Countries by the length of their account numbers.
+IBANS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH CR HR LI LV", 22: "BG BH DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+_ACCOUNT = "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in IBANS.items())
+# National numbers: an area code and 3 + 4 digits with equal signs between, or groups after a leading zero.
+_NATIONAL = r"[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}|(?!\d\d[ /-]\d\d[ /-]\d{4}(?!\d))0\d{1,4}[ /-]\d{2,8}(?:[ -]\d{2,5}){0,4}"
 PATTERNS = {
+    "iban": rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNT})(?!\w)",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+    rf"|(?<![\w+./-])(?<!\d )(?:{_NATIONAL})(?![\w/]|[ .-]\d)",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w]|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]|\.\d)",
+    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?:(?=T\d\d:?\d\d)|(?![\w/-]|\.\d))",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -72,6 +83,28 @@ def _card(text: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), _refilled(text, F.concat(body, check.cast("string"))))
 
 
+def _remainder(account: Column) -> Column:
+    """An account number's remainder by 97, with letters as 10 to 35."""
+
+    def step(rest: Column, sign: Column) -> Column:
+        value = F.conv(sign, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(F.split(account, ""), F.lit(0), step)
+
+
+def _iban(text: Column, key: str) -> Column:
+    """Account numbers whose check number is right; the pseudonym's is right again.  Country and letters stay,
+    and so do the bank's first digits where there are more than 18."""
+    plain = F.replace(text, F.lit(" "), F.lit(""))
+    country, check, body = F.substring(plain, 1, 2), F.substring(plain, 3, 2), F.substring(plain, 5, 30)
+    digits = _digits(body)
+    stay = F.greatest(F.length(digits) - 18, F.lit(0))
+    moved = F.concat(F.substring(digits, F.lit(1), stay), _permuted_digits(F.substring(digits, stay + 1, F.lit(18)), "iban", key))
+    new = F.lpad((98 - _remainder(F.concat(_refilled(body, moved), country, F.lit("00")))).cast("string"), 2, "0")
+    return F.when((_remainder(F.concat(body, country, check)) == 1) & (digits != ""), _refilled(text, F.concat(new, moved)))
+
+
 def _phone(text: Column, key: str) -> Column:
     """Numbers of 7 to 15 digits; a country code stays."""
     code = F.regexp_extract(text, r"^\+\d{1,3}(?=[ .(-])", 0)
@@ -102,11 +135,11 @@ def _email(text: Column, key: str) -> Column:
     return F.concat(F.lit("user-"), F.substring(F.sha2(F.concat(F.lit(key), F.lit("|email|"), F.lower(text)), 256), 1, 16), F.lit("@example.org"))
 
 
-PSEUDONYMS: dict[str, Callable[[Column, str], Column]] = {"email": _email, "phone": _phone, "address": _address, "date": _date, "card": _card}
+PSEUDONYMS: dict[str, Callable[[Column, str], Column]] = {"iban": _iban, "email": _email, "phone": _phone, "address": _address, "date": _date, "card": _card}
 
 
 def pseudonymised(docs: DataFrame, secret: str, text: str = "text", counts: str = "replaced") -> DataFrame:
-    """``docs`` with e-mail addresses, phone numbers, IPv4 addresses, dates and card numbers in ``text`` replaced.
+    """``docs`` with e-mail addresses, phone numbers, IPv4 addresses, dates, card and account numbers (IBAN) in ``text`` replaced.
 
     ``counts`` adds a map of how many values of each kind were replaced.  A match that isn't valid (a wrong
     check digit, a 30 February) stays as it is.  ``secret`` is the permutations' key; the same key gives the

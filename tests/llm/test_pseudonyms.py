@@ -41,3 +41,24 @@ def test_formats_links_and_untouched_text(spark):
     other = {r.doc_id: r.text for r in pseudonyms.pseudonymised(docs, "another").collect()}
     assert other[4] != new[4] and other[10] == new[10]
     assert pseudonyms.pseudonymised(docs.where("false"), "key").collect() == []
+
+
+def test_national_phones_times_and_accounts(spark):
+    # All values are made up; each row has one to replace and a look-alike that stays.
+    rows = [
+        ("phone", "call 555-123-4567, order 155-123-4567", r"call \d{3}-\d{3}-\d{4}, order 155-123-4567"),
+        ("phone", "Tel. 030 1234567, am 01-02-2020", r"Tel. \d{3} \d{7}, am 01-02-2020"),
+        ("phone", "tel 01 23 45 67 89; 1 234 567 8901 rows", r"tel \d\d \d\d \d\d \d\d \d\d; 1 234 567 8901 rows"),
+        ("date", "at 1990-02-28T10:15, not 1990-02-28Take", r"at \d{4}-\d\d-\d\dT10:15, not 1990-02-28Take"),
+        ("iban", "DE89 3704 0044 0532 0130 00 or DE88 3704 0044 0532 0130 00", r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d or DE88 3704 0044 0532 0130 00"),
+        ("iban", "GB82WEST12345698765432 AND", r"GB\d\dWEST\d{14} AND"),
+        ("iban", "FR1420041010050500013M02606", r"FR\d\d2004\d{13}M\d{5}"),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (_, text, _) in enumerate(rows)], "doc_id long, text string")
+    for row in pseudonyms.pseudonymised(docs, "key").collect():
+        kind, text, shape = rows[row.doc_id]
+        assert {k: n for k, n in row.replaced.items() if n} == {kind: 1}, row
+        assert re.fullmatch(shape, row.text) and row.text != text, row
+        if kind == "iban":
+            account = row.text.split(" or ")[0].removesuffix(" AND").replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
