@@ -15,9 +15,6 @@ from logpulse.llm.storage import stored
 
 # Allowed edits by the length of the shorter line, so that each of its segments has eight characters or more.
 EDITS = {16: 1, 24: 2, 32: 3, 40: 4}
-# Substrings of so many characters are hashed from a space among the first ones on.
-LONG_SPAN = 20
-SPACE_WITHIN = 8
 # Every line that isn't blank.
 LEAST_CHARS = 1
 
@@ -77,9 +74,6 @@ def signatures(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFra
     ``lines`` has the columns ``line`` and ``size``, its length.  Segments are measured by the window of lengths
     that the shorter line is in; a line also takes part in the window below if a shorter partner may be there.
     The last two bits of a hash are 0 for the first segment, 1 for the last one and 2 for others.
-
-    A long substring is hashed from its first space on if that is near.  Equal substrings stay equal, and
-    neighbouring moves mostly give the same hash, which is taken once.
     """
     edits = _edits_by_length(edits)
     own, below = _window(F.col("size"), edits), _window(F.greatest(F.col("size") - max(edits.values()), F.lit(0)), edits)
@@ -90,15 +84,7 @@ def signatures(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFra
     back, nth, move = (F.col(f"probe.{x}") for x in ("back", "nth", "move"))
     begin = F.when(back, F.col("size") - (nth + 1) * F.col("span")).otherwise(nth * F.col("span")) + move
     rows = rows.select("*", begin.alias("begin")).where("begin >= 0 AND begin + span <= size")
-    # With the character before it, if the move before this one takes a substring from there.
-    before = ((move > -nth) & (F.col("begin") > 0)).cast("int")
-    rows = rows.select("*", before.alias("before"), F.substring("line", F.col("begin") + 1 - before, F.col("span") + before).alias("part"))
-    rows = rows.select("*", F.when(F.col("span") >= LONG_SPAN, F.locate(" ", F.col("part"))).otherwise(0).alias("space"))
-    rows = rows.where(f"before = 0 OR space NOT BETWEEN 2 AND {SPACE_WITHIN}")
-    # The first space may be the character before; then the substring's own first space counts.
-    own_space = F.when((F.col("before") == 1) & (F.col("space") > 0), F.expr("locate(' ', part, 2) - 1")).otherwise(F.col("space") - F.col("before"))
-    cut = F.when(own_space.between(1, SPACE_WITHIN), F.substring("part", F.col("before") + own_space, F.col("span") - SPACE_WITHIN))
-    text = F.coalesce(cut, F.substring("part", F.col("before") + 1, F.col("span")))
+    text = F.substring("line", F.col("begin") + 1, F.col("span"))
     place = F.when(nth > 0, 2).otherwise(back.cast("int")).cast("long")
     code = F.xxhash64("window", back, nth, text)
     return rows.select(*lines.columns, code.bitwiseAND(F.lit(-4).cast("long")).bitwiseOR(place).alias("meeting"))
