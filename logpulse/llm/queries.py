@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logpulse.llm import bpe, lines, neighbours, phrases, pseudonyms, quality, secrets, simhash, token_counts
+from logpulse.llm import bpe, divergence, lines, neighbours, packing, phrases, pseudonyms, quality, secrets, simhash, token_counts
 from logpulse.sources.tables import read_table
 
 
@@ -24,6 +24,13 @@ def _ids_sha256(ids):
     return ids.map(lambda row: sha256(row.astype("<u4").tobytes()).hexdigest())
 
 
+@F.pandas_udf(T.LongType())
+def _ids_crc32(ids):
+    from zlib import crc32
+
+    return ids.map(lambda row: crc32(row.astype("<u4").tobytes()))
+
+
 def sha256(text: Column | str) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
@@ -110,3 +117,16 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
         F.filter("spans", lambda s: s["live"]).alias("live"),
     )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the wording of each source is from the other sources of its language, and the terms it overuses."""
+    return divergence.source_divergence(read_table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2,048 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        packed = packing.pack_documents(read_table(spark, sf_dir, "documents"), file.read())
+    length = F.size("ids").cast("long").alias("length")
+    return packed.select("doc_id", "start", length, _ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
