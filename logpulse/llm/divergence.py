@@ -110,6 +110,8 @@ class Block:
 
 def merge(runs: list[Run]) -> Run:
     """One run with the postings of all."""
+    if len(runs) == 1:
+        return runs[0]
     begins = np.cumsum([0, *(len(r.terms) for r in runs)]).tolist()
     words, entries, numbers = [], [], []
     for word, entry in heapq.merge(*(zip(r.terms, range(b, b + len(r.terms))) for r, b in zip(runs, begins))):
