@@ -8,8 +8,11 @@ the cheapest sequence that has room for it.  Documents are cut only when no sequ
 from __future__ import annotations
 
 import heapq
+import string
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,11 @@ TOKEN_COST = 1.0
 ATTENTION_COST = 1 / 24_576
 # Tokens after which a block is packed.
 BLOCK_TOKENS = 1 << 21
-# Words that a task remembers, and their greatest length.
-KNOWN_WORDS = 500_000
+# Words that a Python worker remembers from task to task, and their greatest length.
+KNOWN_WORDS = 600_000
 KNOWN_CHARS = 40
+# Marks that form a token sequence of their own after a letter; an apostrophe may begin one with letters.
+MARKS = string.punctuation.replace("'", "")
 
 
 class _ByteLetters(dict):
@@ -43,21 +48,23 @@ class _ByteLetters(dict):
 
 
 class WordIds(dict):
-    """Ids of white-space separated words as little-endian 32-bit numbers, encoded when first met."""
+    """Ids of white-space separated words, as the bytes of 32-bit numbers, encoded when first met."""
 
     def __init__(self, tokenizer: str) -> None:
         self.coder = Tokenizer.from_str(tokenizer)
         self.coder.encode_special_tokens = True  # their spelling in a text is ordinary text
+        self.model = self.coder.model
         self.letters = _ByteLetters()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".,;:!?" and word[-2:-1].lower()[-1:].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and all(c.lower().isalpha() for c in word) and unicodedata.is_normalized("NFC", word):
+        core = word.rstrip(MARKS)
+        if core != word and core[-1:].lower()[-1:].isalpha():
+            ids = self[core] + self[word[len(core) :]]
+        elif word.isalpha() and word.lower().isalpha() and unicodedata.is_normalized("NFC", word):
             # Letters only: nothing to split, so the model is asked directly.
-            ids = np.array([t.id for t in self.coder.model.tokenize(word.translate(self.letters))], "<u4").tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
         else:
-            ids = np.array(self.coder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.coder.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= KNOWN_CHARS:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -67,7 +74,12 @@ class WordIds(dict):
     def encode(self, text: str) -> np.ndarray:
         # Python also splits at these four, which are not white space in Unicode.
         words = [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    return WordIds(tokenizer)
 
 
 def cost(tokens: int) -> float:
@@ -147,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sequence = WordIds(shared.value), TaskContext.get().partitionId() << 32
+        words, sequence = word_ids(shared.value), TaskContext.get().partitionId() << 32
         keys, tokens, begins, totals, pieces, held = [], [], [], [], [], 0
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
