@@ -2,8 +2,8 @@
 
 Two lines within ``edits`` edits share at least one of ``edits + 1`` segments, moved by a few characters at
 most.  So every line gives hashes of its segments and of the substrings that could be another line's segment.
-Only lines that meet another one this way are compared, by an edit distance that keeps a band of the
-usual table as bits.  All steps are column functions, joins and aggregates.
+Only lines that meet another one this way are compared, by an edit distance that computes a band of the
+usual table.  All steps are column functions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -12,35 +12,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.storage import stored
+from logpulse.operators.sizing import broadcast_if_small
 
 # Allowed edits by the length of the shorter line, so that each of its segments has eight characters or more.
 EDITS = {16: 1, 24: 2, 32: 3, 40: 4}
 # Every line that isn't blank.
 LEAST_CHARS = 1
+# Frequent characters, whose numbers in two lines rule out most pairs before they are compared.
+COUNTED = " etaoinsrhldu"
+
+
+def _alike(a: str, b: str, side: str) -> str:
+    """SQL for how many characters of the shorter text, in eighths of it, are the same on one ``side`` of both."""
+    part = [f"least(length({a}), length({b})) * {n} div 8" for n in range(7, 0, -1)]
+    return f"CASE {' '.join(f'WHEN {side}({a}, {n}) = {side}({b}, {n}) THEN {n}' for n in part)} ELSE 0 END"
 
 
 def within_edits(a: str, b: str, edits: int) -> Column:
     """Whether texts ``a`` and ``b`` differ by at most ``edits`` inserted, deleted or replaced characters.
 
-    After each character of ``b``, bit ``d`` of ``r<e>`` tells whether ``e`` edits turn it into the part of
-    ``a`` that is ``d - edits`` characters longer.  A step updates all diagonals of the band at once.
+    The time of Spark's edit distance grows with the square of the length, so most of what both texts have in common at
+    their beginning and end is cut off first.  ``exists`` over one element names a value that is used more than once.
     """
-    band = (1 << 2 * edits + 1) - 1
-    same = " + ".join(f"IF(get(t.x, j + {d - edits}) <=> c, {1 << d}, 0)" for d in range(2 * edits + 1))
-    start = ", ".join(f"'r{e}', {sum(1 << edits + i for i in range(e + 1))}" for e in range(edits + 1))
-    new = ["s.r0 & m"]
-    for e in range(1, edits + 1):
-        new.append(f"((s.r{e} & m) | s.r{e - 1} | shiftright(s.r{e - 1}, 1) | shiftleft({new[-1]}, 1)) & {band}")
-    step = ", ".join(f"'r{e}', {bits}" for e, bits in enumerate(new))
-    shift = f"length({a}) - length({b}) + {edits}"
     return F.expr(
-        f"""{shift} BETWEEN 0 AND {2 * edits} AND (length({b}) = 0 OR transform(
-            array(named_struct('x', split({a}, ''), 'y', split({b}, ''))),
-            t -> shiftright(aggregate(transform(t.y, (c, j) -> {same}), named_struct({start}), (s, m) -> named_struct({step})).r{edits}, {shift}) & 1
-        )[0] = 1)"""
+        f"""exists(array({_alike(a, b, "left")}), n ->
+            exists(array(named_struct('a', right({a}, length({a}) - n), 'b', right({b}, length({b}) - n))), t ->
+                exists(array({_alike("t.a", "t.b", "right")}), m ->
+                    levenshtein(left(t.a, length(t.a) - m), left(t.b, length(t.b) - m), {edits}) >= 0)))"""
     )
 
 
+def counts(text: str) -> Column:
+    """How often ``text`` holds each of the ``COUNTED`` characters; an edit changes at most two of these numbers by one."""
+    return F.array(*[F.length(text) - F.length(F.replace(text, F.lit(c))) for c in COUNTED])
+
+
 def _edits_by_length(edits: int | dict[int, int]) -> dict[int, int]:
     return {0: edits} if isinstance(edits, int) else dict(sorted(edits.items(), reverse=True))
 
@@ -105,11 +111,13 @@ def near_lines(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFra
     named = lines.where(F.length("line") >= min(classes)).withColumn("id", F.xxhash64("line"))
     asked = signatures(named.select("id", "line", F.length("line").alias("size")), edits).select("id", "meeting")
     shared = asked.groupBy("meeting").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("meeting")
-    met = stored(asked.join(shared, "meeting", "left_semi").distinct())
-    first = F.min(F.struct("key", "nth")).alias("first")
-    few = named.join(met.select("id").distinct(), "id", "left_semi").groupBy("id", "line").agg(first)
-    few = stored(met.join(few, "id").select("line", "first", "meeting"))
-    earlier = few.select(F.col("line").alias("other"), F.col("first").alias("before"), F.col("meeting").alias("met"))
+    met = stored(asked.join(broadcast_if_small(stored(shared)), "meeting", "left_semi").distinct())
+    # Texts are looked up last, and only those of lines that met another one.
+    texts = named.join(broadcast_if_small(stored(met.select("id").distinct())), "id", "left_semi")
+    few = texts.groupBy("id", "line").agg(F.min(F.struct("key", "nth")).alias("first"))
+    few = stored(met.join(few.withColumn("counts", counts("line")), "id").select("line", "first", "meeting", "counts"))
+    earlier = few.select(*[F.col(c).alias(to) for c, to in (("line", "other"), ("first", "before"), ("meeting", "met"), ("counts", "others"))])
+    apart = sum(F.abs(F.get("counts", F.lit(i)) - F.get("others", F.lit(i))) for i in range(len(COUNTED)))
     shorter = F.least(F.length("line"), F.length("other"))
     near = F.coalesce(*[F.when(shorter >= least, within_edits("line", "other", n)) for least, n in classes.items()])
     # Lines with the same first segment also meet there, and are compared there only; then the last segment.
@@ -118,7 +126,9 @@ def near_lines(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFra
     starts = F.substring("line", F.lit(1), span) == F.substring("other", F.lit(1), span)
     ends = F.right("line", span) == F.right("other", span)
     once = (place == 0) | (~starts & ((place == 1) | ~ends))
-    alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & (F.abs(F.length("line") - F.length("other")) <= max(classes.values())) & once & near
+    most = max(classes.values())
+    possible = (F.abs(F.length("line") - F.length("other")) <= most) & (apart <= 2 * most)
+    alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & possible & once & near
     return few.join(earlier, alike, "left_semi").select("line").distinct()
 
 
