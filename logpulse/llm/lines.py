@@ -8,7 +8,7 @@ usual table.  All steps are column functions, joins and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.storage import stored
@@ -19,7 +19,9 @@ EDITS = {16: 1, 24: 2, 32: 3, 40: 4}
 # Every line that isn't blank.
 LEAST_CHARS = 1
 # Frequent characters, whose numbers in two lines rule out most pairs before they are compared.
-COUNTED = " etaoinsrhldu"
+COUNTED = " etaoinsrhlducmpfgwyb.,"
+# A line with more than one in so many places is frequent; so there are never more frequent lines than this.
+FREQUENT = 10_000
 
 
 def _alike(a: str, b: str, side: str) -> str:
@@ -105,13 +107,20 @@ def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAS
     return rows.select("key", "nth", line.alias("line")).where(F.length("line") >= least_chars)
 
 
-def near_lines(lines: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
-    """The distinct lines that an earlier line of the corpus resembles within ``edits`` edits, without being equal."""
+def near_lines(lines: DataFrame, frequent: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
+    """The distinct lines that an earlier line of the corpus resembles within ``edits`` edits, without being equal.
+
+    ``lines`` has the columns ``key``, ``nth``, ``line`` and ``id``, a hash of the line.  Of the ``frequent`` lines, whose
+    ``id`` and ``first`` place are given, only the first copy is looked at.
+    """
     classes = _edits_by_length(edits)
-    named = lines.where(F.length("line") >= min(classes)).withColumn("id", F.xxhash64("line"))
-    asked = signatures(named.select("id", "line", F.length("line").alias("size")), edits).select("id", "meeting")
+    named = lines.where(F.length("line") >= min(classes))
+    known = F.broadcast(frequent.select(F.col("id").alias("known"), F.col("first").alias("at")))
+    few = named.join(known, F.col("id") == F.col("known"), "left").where(F.col("at").isNull() | (F.struct("key", "nth") == F.col("at")))
+    # Both uses of these rows share one shuffle.
+    asked = signatures(few.select("id", "line", F.length("line").alias("size")), edits).select("id", "meeting").repartition("meeting")
     shared = asked.groupBy("meeting").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("meeting")
-    met = stored(asked.join(broadcast_if_small(stored(shared)), "meeting", "left_semi").distinct())
+    met = stored(asked.join(shared.hint("shuffle_hash"), "meeting").select("meeting", "id").distinct())
     # Texts are looked up last, and only those of lines that met another one.
     texts = named.join(broadcast_if_small(stored(met.select("id").distinct())), "id", "left_semi")
     few = texts.groupBy("id", "line").agg(F.min(F.struct("key", "nth")).alias("first"))
@@ -142,17 +151,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     no row.  Rows with the same key count as one document.
     """
     lines = numbered_lines(docs.where(F.col(key).isNotNull()), key, text, least_chars)
-    code = [F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check")]
-    places = lines.select("key", "nth", *code)
-    known = places.groupBy("id", "check").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    lines = stored(lines.select("*", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check")))
+    known = lines.groupBy("id", "check").agg(F.min(F.struct("key", "nth")).alias("first"), F.count("*").alias("copies"))
+    known = stored(known)
+    frequent = known.where(F.col("copies") > lines.count() / FREQUENT)
     if edits:
-        near = near_lines(lines, edits).select(*code, F.lit(True).alias("near"))
-        known = known.join(near, ["id", "check"], "left")
+        near = near_lines(lines, frequent, edits).select(F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check"), F.lit(True).alias("near"))
+        known, frequent = (x.join(near, ["id", "check"], "left") for x in (known, frequent))
     else:
-        known = known.withColumn("near", F.lit(None).cast("boolean"))
-    found = places.join(known.where("copies > 1 OR near"), ["id", "check"])
-    above = F.min("nth").over(Window.partitionBy("key", "id", "check"))
-    found = found.withColumn("above", above).where((F.col("key") > F.col("first")) | (F.col("nth") > F.col("above")) | F.col("near"))
+        known, frequent = (x.withColumn("near", F.lit(None).cast("boolean")) for x in (known, frequent))
+    again = (F.struct("key", "nth") > F.col("first")) | F.col("near")
+    places = lines.select("key", "nth", "id", "check")
+    code = F.broadcast(frequent.select("id", "check"))
+    # The many places of a frequent line stay where they are; the others go where their line is.
+    found = places.join(F.broadcast(frequent), ["id", "check"]).where(again)
+    rest = known.join(code, ["id", "check"], "left_anti").where("copies > 1 OR near")
+    found = found.union(places.join(code, ["id", "check"], "left_anti").join(rest, ["id", "check"]).where(again))
     return found.groupBy(F.col("key").alias(key)).agg(F.array_sort(F.collect_set("nth")).alias("repeats"))
 
 
