@@ -126,13 +126,12 @@ def alerting_windows(spark: SparkSession, folder: str, window_s: int = 60, slide
     return backfill_error_alerts(spark, folder, window_s, slide_s, threshold)
 
 
-def error_episodes(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0) -> DataFrame:
-    """Runs of a host's alerting windows with starts one slide apart, one row per incident.
+def alert_runs(alerts: DataFrame, slide_s: int = 10) -> DataFrame:
+    """Runs of a host's alerting windows with starts one slide apart, one row per run.
 
     Gaps and islands: within a run, slide number minus the run position is constant.
     Only alerting windows (already one row per host and slide at most) are ordered.
     """
-    alerts = alerting_windows(spark, folder, window_s, slide_s, threshold)
     slide_no = (F.unix_micros("window_start") / F.lit(slide_s * 1_000_000)).cast("bigint")
     order = Window.partitionBy("host").orderBy("window_start")
     islands = alerts.withColumn("_run", slide_no - F.row_number().over(order))
@@ -145,6 +144,11 @@ def error_episodes(spark: SparkSession, folder: str, window_s: int = 60, slide_s
     return out.select("host", "episode_start", "episode_end", "windows", "peak_error_rate")
 
 
+def error_episodes(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0) -> DataFrame:
+    """Runs of a host's alerting windows with starts one slide apart, one row per incident."""
+    return alert_runs(alerting_windows(spark, folder, window_s, slide_s, threshold), slide_s)
+
+
 def host_alert_state(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0) -> DataFrame:
     """One alert-state row per alerting host: first/last alerting window, count, peak and latest rate."""
     alerts = alerting_windows(spark, folder, window_s, slide_s, threshold)

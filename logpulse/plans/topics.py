@@ -259,17 +259,15 @@ def decoded_metrics(records: DataFrame) -> DataFrame:
         .when(~F.coalesce(key_ok, F.lit(False)), F.lit("bad_key"))
         .otherwise(F.lit("bad_value"))
     )
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
+    fields = F.struct(
         F.when(_variant_kind(k, "$.host") == "STRING", F.try_variant_get(k, "$.host", "string")).alias("host"),
         F.when(_variant_kind(k, "$.level") == "STRING", F.try_variant_get(k, "$.level", "string")).alias("level"),
         F.when(count_ok, F.try_variant_get(v, "$.count", "bigint")).alias("count"),
         F.when(rate_ok, F.try_variant_get(v, "$.rate", "double")).alias("rate"),
         status.alias("status"),
     )
+    # Filters on these fields stay above the expansion of a one-element array, so they don't parse the JSON again.
+    return records.select("topic", "partition", "offset", "timestamp", F.inline(F.array(fields)))
 
 
 def topic_windows(spark: SparkSession, folder: str, default_window: int = 60) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("log_items", "log_records", "metric_records", "alert_records", "hosts", "monitors")
+TABLES = ("log_items", "log_records", "metric_records", "alert_records", "hosts", "monitors", "incident_items", "windowed_metric_records")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
