@@ -18,6 +18,7 @@ from logpulse.functions.columns import is_error, per_second_rate
 from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros
 from logpulse.operators.replay import Replay
 from logpulse.plans.archive_items import timed_items, trusted
+from logpulse.plans.backfill import alert_runs
 from logpulse.plans.topics import checked_records, flatten_items
 from logpulse.sources.tables import read_records
 
@@ -39,11 +40,7 @@ def stream_log_metrics(spark: SparkSession, folder: str, window_s: int = 60, sli
     return replay_metrics(archive_replay(spark, folder), window_s, slide_s)
 
 
-def stream_error_alerts(
-    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0
-) -> DataFrame:
-    """Closed-window alerts of the event-time stream; every row, error or not, advances the watermark."""
-    replay = archive_replay(spark, folder)
+def replay_alerts(replay: Replay, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0) -> DataFrame:
     counted = replay.window_sums(["host"], window_s, slide_s, {"n": is_error().cast("int")})
     rate = per_second_rate("n", window_s)
     alerts = counted.where(F.col("n") >= 1).withColumn("error_rate", rate)
@@ -52,6 +49,30 @@ def stream_error_alerts(
     )
 
 
+def stream_error_alerts(
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0
+) -> DataFrame:
+    """Closed-window alerts of the event-time stream; every row, error or not, advances the watermark."""
+    return replay_alerts(archive_replay(spark, folder), window_s, slide_s, threshold)
+
+
+def incident_notices(
+    spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10, threshold: float = 1.0, lateness_s: int = LATENESS_S
+) -> DataFrame:
+    """One notice when a host's incident opens and one when it closes, as ``streaming.notices`` sends them.
+
+    An incident is a run of alerting windows with starts one slide apart.  It opens at the end of its first window and
+    closes at the end of the window after its last one, once the watermark has passed that.
+    """
+    replay = archive_replay(spark, folder, lateness_s)
+    runs = alert_runs(replay_alerts(replay, window_s, slide_s, threshold), slide_s)
+    opened = F.col("episode_start") + F.make_dt_interval(secs=F.lit(window_s))
+    closed = F.col("episode_end") + F.make_dt_interval(secs=F.lit(slide_s))
+    over = epoch_micros(closed) <= F.lit(replay.final_watermark_us)
+    notices = F.array(F.struct(F.lit("opened").alias("notice"), opened.alias("at")), F.when(over, F.struct(F.lit("closed").alias("notice"), closed.alias("at"))))
+    return runs.select("host", F.col("episode_start").alias("incident_start"), F.inline(F.array_compact(notices)))
+
+
 def late_items_report(spark: SparkSession, folder: str, window_s: int = 60, slide_s: int = 10) -> DataFrame:
     """Per window, host and level, the archived items the event-time stream drops as late."""
     replay = archive_replay(spark, folder)
