@@ -134,7 +134,9 @@ def _search(windows: _Windows, terms: list[bytes], counts: np.ndarray, postings:
     often = np.where(inside[alive], counts[local[alive]], np.iinfo(np.int64).max)
     order = np.argsort(often, axis=1, kind="stable")
     rarest = local[alive, order[:, 0]]
-    upto = np.cumsum(counts[rarest])
+    # The rarest word may be out of place itself, so every start within the slop is tried.
+    moves = np.arange(-slop, slop + 1)
+    upto = np.cumsum(counts[rarest] * len(moves))
     begin = 0
     while begin < len(alive):
         done = upto[begin - 1] if begin else 0
@@ -143,7 +145,7 @@ def _search(windows: _Windows, terms: list[bytes], counts: np.ndarray, postings:
         row = np.repeat(np.arange(begin, end), each)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
         start = postings[ends[rarest[row]] - counts[rarest[row]] + nth].astype(np.int64) - order[row, 0]
-        exact = np.ones(len(row), bool)
+        row, start, exact = np.repeat(row, len(moves)), (start[:, None] + moves).ravel(), np.tile(moves == 0, len(row))
         for k in range(1, order.shape[1]):
             place = order[row, k]
             term = local[alive[row], place]

@@ -49,19 +49,18 @@ def tables():
     return [(i, d, 0, "x") for i, d in enumerate(docs)], items
 
 
-@pytest.mark.parametrize("item_bytes", [phrases.ITEM_BYTES, 100])
-def test_matches_equal_a_scan(spark, tables, item_bytes):
+@pytest.mark.parametrize("item_bytes,shard_words", [(phrases.ITEM_BYTES, 500), (100, 500), (phrases.ITEM_BYTES, 5), (phrases.ITEM_BYTES, 1_000_000)])
+def test_matches_equal_a_scan(spark, tables, item_bytes, shard_words):
     docs, items = tables
     table = spark.createDataFrame(docs, "doc_id long, text string, n_words int, items string").repartition(2)
-    index = phrases.build_index(table, shard_words=500)
+    index = phrases.build_index(table, shard_words=shard_words)
     found = phrases.find_phrases(index, spark.createDataFrame(items, "item_id long, text string"), item_bytes=item_bytes).collect()
     assert sorted(r.doc_id for r in found) == [d[0] for d in docs]
     for row in found:
         n_words, n_hit, exact, near = scan(docs[row.doc_id][1], items)
         assert (row.n_words, row.n_hit, sorted(row.items)) == (n_words, n_hit, sorted(exact))
         assert sum(s.end - s.start for s in row.spans) == n_hit
-        # A proximity match has its rarest word exactly in place, so some of the scan's are not reported.
-        assert set(row.near) <= near - exact
+        assert set(row.near) == near - exact
 
 
 def test_empty_tables(spark, tables):
