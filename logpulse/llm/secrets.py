@@ -27,8 +27,9 @@ FRAMED_KINDS = {
     "url_login": (r"://[^\s:@/]{1,100}:([^\s:@/]{1,200})@", 1, 6),
 }
 KINDS = BASE_KINDS | FRAMED_KINDS
-# Owners of a value that still looks live, and the least different characters it has.
+# Owners and repositories of a value that still looks live, and the least different characters it has.
 LIVE_OWNERS = 1
+LIVE_REPOSITORIES = 3
 LIVE_CHARACTERS = 6
 _SPAN = "struct<start: int, place: int, kind: string, end: int, value: string>"
 
@@ -71,7 +72,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", repos
     counted = held.join(spread, F.col("span.value") == F.col("value"))
     span = F.struct(
         "span.start", "span.place", "span.end", "span.kind", F.col("value").alias("value_sha256"), "repositories", "owners",
-        (F.col("span.live") & (F.col("owners") <= LIVE_OWNERS)).alias("live"),
+        (F.col("span.live") & (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)).alias("live"),
     )
     found = counted.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
     spans = F.transform(F.coalesce("found", F.array().cast(found.schema["found"].dataType)), lambda s: s.dropFields("place"))
