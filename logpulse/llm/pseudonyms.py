@@ -27,6 +27,8 @@ IBANS = {
 _ACCOUNT = "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in IBANS.items())
 # National numbers: an area code and 3 + 4 digits with equal signs between, or groups after a leading zero.
 _NATIONAL = r"[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}|(?!\d\d[ /-]\d\d[ /-]\d{4}(?!\d))0\d{1,4}[ /-]\d{2,8}(?:[ -]\d{2,5}){0,4}"
+# Country codes of telephone numbers: those of one and two digits; the others have three.
+_COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PATTERNS = {
     "iban": rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNT})(?!\w)",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
@@ -106,8 +108,8 @@ def _iban(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    """Numbers of 7 to 15 digits; a country code stays."""
-    code = F.regexp_extract(text, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """Numbers of 7 to 15 digits; a country code stays.  Separators don't matter, so all spellings stay linked."""
+    code = F.regexp_extract(text, _COUNTRY_CODE, 0)
     rest = F.substring(text, F.length(code) + 1, F.length(text))
     digits = _digits(rest)
     return F.when(F.length(_digits(text)).between(7, 15), F.concat(code, _refilled(rest, _permuted_digits(digits, "phone", key))))

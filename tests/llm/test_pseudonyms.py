@@ -62,3 +62,12 @@ def test_national_phones_times_and_accounts(spark):
         if kind == "iban":
             account = row.text.split(" or ")[0].removesuffix(" AND").replace(" ", "")
             assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_all_spellings_of_a_phone_number_stay_linked(spark):
+    # Made-up numbers.
+    spellings = ["+1 555 123 4567", "+15551234567", "+1 (555) 123-4567", "+1-555-123-4567", "+4930123456", "+49 30 123456"]
+    docs = spark.createDataFrame(list(enumerate(spellings)), "doc_id long, text string")
+    new = [re.sub(r"\D", "", r.text) for r in pseudonyms.pseudonymised(docs, "key").orderBy("doc_id").collect()]
+    assert len(set(new[:4])) == 1 and len(set(new[4:])) == 1
+    assert new[0][0] == "1" and new[0] != "15551234567" and new[4][:2] == "49"
