@@ -241,10 +241,13 @@ def search(index: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
                 found = Graph(vectors, layers).search(wanted, max(width, 2 * nearest))
                 scores = np.einsum("qd,qnd->qn", wanted, vectors[found])
                 scores[found < 0] = -np.inf
-                order = np.argsort(-scores, axis=1, kind="stable")[:, : nearest + 1]
+                order = np.argsort(-scores, axis=1, kind="stable")
+                # All nodes tied with the last one stay, since ties go by id.
+                least = np.take_along_axis(scores, order[:, min(nearest, order.shape[1] - 1)][:, None], axis=1)
+                kept = (scores >= least).sum(axis=1)
                 out = [[], [], []]
                 for q in range(len(names)):
-                    for node, score in zip(found[q, order[q]].tolist(), scores[q, order[q]].tolist()):
+                    for node, score in zip(found[q, order[q, : kept[q]]].tolist(), scores[q, order[q, : kept[q]]].tolist()):
                         if node >= 0:
                             same = keys[ends[node] - counts[node] : ends[node]][: nearest + 1]
                             same = same[same != names[q]]

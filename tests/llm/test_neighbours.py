@@ -44,3 +44,10 @@ def test_empty_tables(spark):
     assert neighbours.nearest_neighbours(none, none).collect() == []
     assert neighbours.nearest_neighbours(some, some).collect() == []
     assert neighbours.nearest_neighbours(some, none).collect() == []
+
+
+def test_ties_go_by_id(spark):
+    rows = [(i, [1.0, (60 - i) / 7]) for i in range(1, 60)] + [(0, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 1.0) for i in range(1, 21)]
