@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +100,11 @@ def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its personal data replaced, under the key in ``PSEUDONYM_KEY``."""
-    key = os.environ.get("PSEUDONYM_KEY", "logpulse")
+    """Every document with its personal data replaced, under the key in ``PSEUDONYM_KEY``.
+
+    Without one, a new key is drawn, so the pseudonyms can't be undone, nor linked to those of other runs.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or token_hex(32)
     return pseudonyms.pseudonymised(read_table(spark, sf_dir, "documents"), key).select("doc_id", "text", "replaced")
 
 
