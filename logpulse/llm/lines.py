@@ -124,19 +124,20 @@ def near_lines(lines: DataFrame, frequent: DataFrame, edits: int | dict[int, int
     # Texts are looked up last, and only those of lines that met another one.
     texts = named.join(broadcast_if_small(stored(met.select("id").distinct())), "id", "left_semi")
     few = texts.groupBy("id", "line").agg(F.min(F.struct("key", "nth")).alias("first"))
-    few = stored(met.join(few.withColumn("counts", counts("line")), "id").select("line", "first", "meeting", "counts"))
-    earlier = few.select(*[F.col(c).alias(to) for c, to in (("line", "other"), ("first", "before"), ("meeting", "met"), ("counts", "others"))])
+    few = few.select("id", "line", "first", F.length("line").alias("size"), counts("line").alias("counts"))
+    few = stored(met.join(few, "id").drop("id"))
+    earlier = few.select(*[F.col(c).alias(to) for c, to in (("line", "other"), ("first", "before"), ("meeting", "met"), ("size", "length"), ("counts", "others"))])
+    shorter = F.least("size", "length")
+    allowed = F.coalesce(*[F.when(shorter >= least, F.lit(n)) for least, n in classes.items()])
     apart = sum(F.abs(F.get("counts", F.lit(i)) - F.get("others", F.lit(i))) for i in range(len(COUNTED)))
-    shorter = F.least(F.length("line"), F.length("other"))
+    possible = (F.abs(F.col("size") - F.col("length")) <= allowed) & (apart <= 2 * allowed)
     near = F.coalesce(*[F.when(shorter >= least, within_edits("line", "other", n)) for least, n in classes.items()])
     # Lines with the same first segment also meet there, and are compared there only; then the last segment.
-    span = F.floor(_window(shorter, classes) / (F.coalesce(*[F.when(shorter >= least, F.lit(n)) for least, n in classes.items()]) + 1)).cast("int")
+    span = F.floor(_window(shorter, classes) / (allowed + 1)).cast("int")
     place = F.col("meeting").bitwiseAND(F.lit(3).cast("long"))
     starts = F.substring("line", F.lit(1), span) == F.substring("other", F.lit(1), span)
     ends = F.right("line", span) == F.right("other", span)
     once = (place == 0) | (~starts & ((place == 1) | ~ends))
-    most = max(classes.values())
-    possible = (F.abs(F.length("line") - F.length("other")) <= most) & (apart <= 2 * most)
     alike = (F.col("meeting") == F.col("met")) & (F.col("before") < F.col("first")) & possible & once & near
     return few.join(earlier, alike, "left_semi").select("line").distinct()
 
