@@ -46,7 +46,7 @@ def within_edits(a: str, b: str, edits: int) -> Column:
 
 def counts(text: str) -> Column:
     """How often ``text`` holds each of the ``COUNTED`` characters; an edit changes at most two of these numbers by one."""
-    return F.array(*[F.length(text) - F.length(F.replace(text, F.lit(c))) for c in COUNTED])
+    return F.array(*[F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in COUNTED])
 
 
 def _edits_by_length(edits: int | dict[int, int]) -> dict[int, int]:
@@ -107,23 +107,23 @@ def numbered_lines(docs: DataFrame, key: str, text: str, least_chars: int = LEAS
     return rows.select("key", "nth", line.alias("line")).where(F.length("line") >= least_chars)
 
 
-def near_lines(lines: DataFrame, frequent: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
+def near_lines(lines: DataFrame, known: DataFrame, frequent: DataFrame, edits: int | dict[int, int] = EDITS) -> DataFrame:
     """The distinct lines that an earlier line of the corpus resembles within ``edits`` edits, without being equal.
 
-    ``lines`` has the columns ``key``, ``nth``, ``line`` and ``id``, a hash of the line.  Of the ``frequent`` lines, whose
-    ``id`` and ``first`` place are given, only the first copy is looked at.
+    ``lines`` has the columns ``key``, ``nth``, ``line`` and ``id``, a hash of the line; ``known`` has the ``id`` and the
+    ``first`` place of each distinct line.  Of the ``frequent`` ones among them only the first copy is looked at.
     """
     classes = _edits_by_length(edits)
     named = lines.where(F.length("line") >= min(classes))
-    known = F.broadcast(frequent.select(F.col("id").alias("known"), F.col("first").alias("at")))
-    few = named.join(known, F.col("id") == F.col("known"), "left").where(F.col("at").isNull() | (F.struct("key", "nth") == F.col("at")))
+    copied = F.broadcast(frequent.select(F.col("id").alias("copied"), F.col("first").alias("at")))
+    few = named.join(copied, F.col("id") == F.col("copied"), "left").where(F.col("at").isNull() | (F.struct("key", "nth") == F.col("at")))
     # Both uses of these rows share one shuffle.
     asked = signatures(few.select("id", "line", F.length("line").alias("size")), edits).select("id", "meeting").repartition("meeting")
     shared = asked.groupBy("meeting").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("meeting")
     met = stored(asked.join(shared.hint("shuffle_hash"), "meeting").select("meeting", "id").distinct())
-    # Texts are looked up last, and only those of lines that met another one.
-    texts = named.join(broadcast_if_small(stored(met.select("id").distinct())), "id", "left_semi")
-    few = texts.groupBy("id", "line").agg(F.min(F.struct("key", "nth")).alias("first"))
+    # Texts are looked up last, at the first places of the lines that met another one.
+    firsts = stored(known.select("id", "first").join(met.select("id").distinct(), "id", "left_semi"))
+    few = named.join(broadcast_if_small(firsts), "id").where(F.struct("key", "nth") == F.col("first")).dropDuplicates(["first"])
     few = few.select("id", "line", "first", F.length("line").alias("size"), counts("line").alias("counts"))
     few = stored(met.join(few, "id").drop("id"))
     earlier = few.select(*[F.col(c).alias(to) for c, to in (("line", "other"), ("first", "before"), ("meeting", "met"), ("size", "length"), ("counts", "others"))])
@@ -157,7 +157,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     known = stored(known)
     frequent = known.where(F.col("copies") > lines.count() / FREQUENT)
     if edits:
-        near = near_lines(lines, frequent, edits).select(F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check"), F.lit(True).alias("near"))
+        near = near_lines(lines, known, frequent, edits).select(F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check"), F.lit(True).alias("near"))
         known, frequent = (x.join(near, ["id", "check"], "left") for x in (known, frequent))
     else:
         known, frequent = (x.withColumn("near", F.lit(None).cast("boolean")) for x in (known, frequent))
