@@ -11,6 +11,7 @@ query checkpoint makes a restart resume after the last committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -149,6 +150,8 @@ def start_monitor(
     trigger: dict | None = None,
     query_name: str | None = None,
     dedupe_keys=None,
+    ends_after: dt.datetime | None = None,
+    ends_by: dt.datetime | None = None,
 ) -> StreamingQuery:
     """Start the monitoring job: one windowed stream, metrics then alerts per micro-batch, one checkpoint.
 
@@ -156,7 +159,8 @@ def start_monitor(
     time, use ``record_items(records, event_time=False)`` so timeless items
     count).  ``lateness_s`` defaults to the slide.  ``dedupe_keys`` names item-id columns whose copies
     count once (for example :data:`RECORD_ITEM_ID`).  ``trigger`` is passed to ``DataStreamWriter.trigger``
-    (for example ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
+    (for example ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).  Only windows that
+    end after ``ends_after`` and at or before ``ends_by`` are published.
     """
     check_window(window_s, slide_s)
     lateness = slide_s if lateness_s is None else lateness_s
@@ -165,6 +169,10 @@ def start_monitor(
     elif clock != EVENT_TIME:
         raise ValueError(f"clock must be {EVENT_TIME!r} or {PROCESSING_TIME!r}")
     metrics = windowed_stream_metrics(items, window_s, slide_s, lateness, dedupe_keys)
+    if ends_after:
+        metrics = metrics.where(F.col("window_end") > F.lit(ends_after))
+    if ends_by:
+        metrics = metrics.where(F.col("window_end") <= F.lit(ends_by))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
@@ -182,6 +190,32 @@ def start_monitor(
     return writer.start()
 
 
+def arrival_items(records: DataFrame) -> DataFrame:
+    """Items of input records with the time ``t`` at which their record reached the topic."""
+    return record_items(records, event_time=False).drop("t").withColumnRenamed("received", "t")
+
+
+def start_switch(
+    items: DataFrame,
+    sinks: tuple,
+    checkpoints: tuple[str, str],
+    at: dt.datetime,
+    old: tuple[int, int] = (60, 10),
+    new: tuple[int, int] = (300, 60),
+    **options,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Give a monitor the window and slide seconds ``new`` from ``at`` on, without a gap, a repeat or low first windows.
+
+    The stopped monitor goes on from the first of ``checkpoints`` with its ``old`` setting, for windows that end by
+    ``at``.  A second one publishes the later windows; it must also read the records of a whole new window before
+    ``at``.  Each has its own sinks, and both can be restarted at any time by the same call.  Stop the first one when its
+    watermark has passed ``at``.  ``options`` are those of :func:`start_monitor`.
+    """
+    check_window(*new)
+    first = start_monitor(items, sinks[0], checkpoints[0], *old, ends_by=at, **options)
+    return first, start_monitor(items, sinks[1], checkpoints[1], *new, ends_after=at, **options)
+
+
 class LateRows(StreamingQueryListener):
     """Counts the rows that each query's stateful operators drop as late, from every progress report.
 
