@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.plans.fleet import resolved_settings
-from logpulse.streaming.monitor import RECORD_ITEM_ID, KafkaSinks, record_items, start_monitor
+from logpulse.streaming.monitor import RECORD_ITEM_ID, KafkaSinks, record_slides, start_monitor
 
 
 def monitor_plan(monitors: DataFrame) -> list[dict]:
@@ -49,7 +49,7 @@ def start_fleet(
     for m in monitor_plan(monitors):
         name = m["monitor"]
         queries[name] = start_monitor(
-            record_items(records_for(m["input_kafka_topic"])),
+            record_slides(records_for(m["input_kafka_topic"]), int(m["slide_s"])),
             sinks_for(m),
             f"{checkpoint_base.rstrip('/')}/{name}",
             int(m["window_s"]),

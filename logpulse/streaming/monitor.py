@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from logpulse.functions.columns import is_error, per_second_rate
-from logpulse.functions.times import epoch_micros, parse_wire_time
-from logpulse.operators.windows import check_window
+from logpulse.functions.times import MICROS_PER_SECOND, epoch_micros, parse_wire_time
+from logpulse.operators.metrics import alerts_from_metrics
+from logpulse.operators.windows import check_window, pane_start
 from logpulse.plans.archive_items import UNTRUSTED_AHEAD_S
-from logpulse.plans.stream_replay import sink_records
+from logpulse.plans.backfill import alert_records, metric_records
 from logpulse.plans.topics import checked_records, flatten_items
 from logpulse.sources.files import kafka_writer_options
 
@@ -56,6 +57,26 @@ def record_items(records: DataFrame, event_time: bool = True) -> DataFrame:
     return items.where(F.col("t").isNotNull() & (ahead <= F.lit(UNTRUSTED_AHEAD_S * 1_000_000)))
 
 
+def record_slides(records: DataFrame, slide_s: int) -> DataFrame:
+    """The items of :func:`record_items` by event time, with those of one record and slide together in one row.
+
+    Items between two multiples of the slide lie in the same windows, so a monitor need remember only one id for them.
+    ``logs`` holds their ``host, level``, ``t`` is the latest of their event times, ``position`` that of the first item.
+    """
+    item = lambda x, i: F.struct(parse_wire_time(x["timesatmp"]).alias("t"), i.alias("position"), x["host"].alias("host"), x["level"].alias("level"))
+    slide = lambda x: pane_start(x["t"], slide_s)
+    latest = epoch_micros("timestamp") + F.lit(UNTRUSTED_AHEAD_S * MICROS_PER_SECOND)
+    keep = ("topic", "partition", "offset")
+    rows = checked_records(records).select(*keep, latest.alias("_latest"), F.transform("_env.items", item).alias("_items"))
+    rows = rows.select(*keep, F.filter("_items", lambda x: epoch_micros(x["t"]) <= F.col("_latest")).alias("_items"))
+    slides = F.array_distinct(F.transform("_items", slide))
+    rows = rows.select(*keep, F.explode(F.transform(slides, lambda s: F.filter("_items", lambda x: slide(x) == s))).alias("_items"))
+    return rows.select(
+        *keep, F.col("_items")[0]["position"].alias("position"), F.array_max("_items.t").alias("t"),
+        F.transform("_items", lambda x: F.struct(x["host"].alias("host"), x["level"].alias("level"))).alias("logs"),
+    )
+
+
 def processing_time_items(items: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
     """Items stamped with the micro-batch time; a heartbeat stream of weight 0 keeps windows closing when idle."""
     ids = [c for c in RECORD_ITEM_ID if c in items.columns]
@@ -79,12 +100,14 @@ def windowed_items(items: DataFrame, window_s: int, slide_s: int, lateness_s: in
     Copies of an item (same ``dedupe_keys``, for example topic, partition, offset and position of a record
     delivered twice) count once in each window.  They are dropped after windowing, so a late item is still
     counted in those of its windows that are open, and their ids are forgotten when the window closes.
+    Rows of :func:`record_slides` are parted into their items after that.
     """
     check_window(window_s, slide_s)
     window = F.window("t", f"{window_s} seconds", f"{slide_s} seconds").alias("w")
     kept = [c for c in items.columns if c != "t"]
     marked = items.withWatermark("t", f"{int(lateness_s)} seconds").select(window, *kept)
-    return marked.dropDuplicates(["w", *dedupe_keys]) if dedupe_keys else marked
+    once = marked.dropDuplicates(["w", *dedupe_keys]) if dedupe_keys else marked
+    return once.select("*", F.inline("logs")).drop("logs") if "logs" in kept else once
 
 
 def windowed_stream_metrics(
@@ -176,10 +199,8 @@ def start_monitor(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        records = sink_records(rows, threshold).persist()
-        sinks.write("metrics", records.where(F.col("sink") == "metrics").drop("sink"), batch_id)
-        sinks.write("alerts", records.where(F.col("sink") == "alerts").drop("sink"), batch_id)
-        records.unpersist()
+        sinks.write("metrics", metric_records(rows), batch_id)
+        sinks.write("alerts", alert_records(alerts_from_metrics(rows, threshold)), batch_id)
         rows.unpersist()
 
     writer = metrics.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)

@@ -13,8 +13,9 @@ from logpulse.operators.metrics import windowed_log_metrics
 from logpulse.plans import fleet, topics
 from logpulse.sources.tables import read_records
 from logpulse.streaming import runs
-from logpulse.streaming.monitor import record_items, windowed_stream_metrics
-from logpulse.streaming.sources import replay_files
+from logpulse.streaming.fleet import start_fleet
+from logpulse.streaming.monitor import FileSinks, record_items, windowed_stream_metrics
+from logpulse.streaming.sources import RECORDS_SCHEMA, replay_files
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,33 @@ def test_fleet_monitor_streams(spark, in_four_files):
     assert streamed == counts
 
 
+def test_fleet_monitor_remembers_one_id_for_a_records_items_in_a_slide(spark, scratch):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def record(offset, *items):  # made-up input records for the test
+        logs = [{"timesatmp": f"2024-01-01 00:{s // 60:02}:{s % 60:02}.5", "host": h, "level": "INFO"} for s, h in items]
+        return (b"k", json.dumps({"items": logs}).encode(), "in", 0, offset, t0 + dt.timedelta(minutes=9), 0)
+
+    first = record(1, (61, "a"), (85, "a"), (62, "b"), (69, "a"))
+    spark.createDataFrame([first, first, record(2, (500, "c"))], RECORDS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    names = "monitor kafka_broker_server input_kafka_topic out_kafka_topic alert_kafka_topic window_duration_sec slide_duration_sec alert_error_rate_thershold"
+    monitors = spark.createDataFrame([("m", None, "in", "out", "alerts", "60", "10", "1")], ", ".join(f"{n} string" for n in names.split()))
+    query = start_fleet(
+        monitors, lambda topic: replay_files(spark, f"{scratch}/in", RECORDS_SCHEMA), lambda m: FileSinks(f"{scratch}/out"),
+        f"{scratch}/ckpt", {"availableNow": True},
+    )["m"]
+    query.awaitTermination()
+    ids = [op.numRowsUpdated for p in query.recentProgress for op in p.stateOperators if op.operatorName == "dedupe"]
+    assert sum(ids) == 3 * 6  # two slides of the first record and one of the second, in six windows each
+    found = {}
+    for r in spark.read.parquet(f"{scratch}/out/metrics").collect():
+        start = int((r["window_start"].astimezone(dt.timezone.utc) - t0).total_seconds())
+        found[(start, json.loads(bytes(r["key"]))["host"])] = json.loads(bytes(r["value"]))["count"]
+    seconds = {"a": (61, 85, 69), "b": (62,)}
+    counts = {(w, h): sum(w <= s < w + 60 for s in times) for w in range(0, 100, 10) for h, times in seconds.items()}
+    assert found == {k: n for k, n in counts.items() if n}
+
+
 def test_late_item_counts_in_its_open_windows_with_and_without_dedupe(spark, scratch):
     at = lambda s: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
     batches = [[("a", at(100))], [("b", at(55)), ("b", at(55)), ("c", at(101))], [("d", at(900))]]
